@@ -219,3 +219,93 @@ def quality_report(marts: dict[str, DataFrame], stg_pbp: DataFrame, stg_schedule
         _distinct_failures(game_type_values(stg_schedules), "stg_schedules", "accepted_values", "game_type"),
     ]
     return _union(rows)
+
+
+# --- reference SQL (DuckDB dialect) over the raw tables, used to test the checks ---------------
+
+def _with_marts(body: str) -> str:
+    from playmarts.operators.dims import DIM_PLAYER_SQL
+    from playmarts.operators.facts import FCT_PLAYER_GAME_SQL, FCT_TEAM_GAME_SQL
+    return f"""with fct_player_game as ({FCT_PLAYER_GAME_SQL}),
+fct_team_game as ({FCT_TEAM_GAME_SQL}),
+dim_player as ({DIM_PLAYER_SQL}),
+dim_team as (select distinct team from (select team from fct_player_game union all
+                                        select team from fct_team_game) where team is not null),
+{body}"""
+
+
+def _union_sql(parts: list[str]) -> str:
+    return "\nunion all\n".join(parts)
+
+
+CHECK_KEYS_NOT_NULL_SQL = _with_marts("x as (select 1)\n" + _union_sql([
+    f"select '{t}' as table_name, '{c}' as column_name, count(*) filter (where {c} is null) as failures, "
+    f"count(*) filter (where {c} is null) = 0 as passed from {t}"
+    for t, c in NOT_NULL_KEYS]))
+
+CHECK_DIM_KEYS_UNIQUE_SQL = _with_marts("x as (select 1)\n" + _union_sql([
+    f"select '{t}' as table_name, {c} as value, count(*) as n from {t} where {c} is not null "
+    f"group by {c} having count(*) > 1"
+    for t, c in [("dim_player", "player_id"), ("dim_team", "team")]]))
+
+CHECK_FACT_GRAIN_UNIQUE_SQL = _with_marts("x as (select 1)\n" + _union_sql([
+    f"select '{t}' as table_name, {k} as key_1, game_id as key_2, count(*) as n from {t} "
+    f"group by {k}, game_id having count(*) > 1"
+    for t, k in FACT_GRAINS]))
+
+CHECK_FACT_RELATIONSHIPS_SQL = _with_marts("x as (select 1)\n" + _union_sql([
+    f"select '{child}.{col}' as check_name, {col} as value, count(*) as rows from {child} c "
+    f"where {col} is not null and not exists (select 1 from {parent} p where p.{field} = c.{col}) "
+    f"group by {col}"
+    for child, col, parent, field in RELATIONSHIPS]))
+
+CHECK_SEASON_TYPE_VALUES_SQL = """
+select season_type as value, count(*) as n from pbp
+where season_type is not null and season_type not in ('REG', 'POST') group by season_type"""
+
+CHECK_GAME_TYPE_VALUES_SQL = """
+select game_type as value, count(*) as n from schedules
+where game_type is not null and game_type not in ('REG', 'WC', 'DIV', 'CON', 'SB') group by game_type"""
+
+CHECK_SUCCESS_RATE_RANGE_SQL = _with_marts("x as (select 1)\n" + _union_sql([
+    f"select '{t}' as table_name, '{c}' as column_name, "
+    f"count(*) filter (where {c} < 0 or {c} > 1) as failures, "
+    f"count(*) filter (where {c} < 0 or {c} > 1) = 0 as passed from {t}"
+    for t, c in SUCCESS_RATES]))
+
+CHECK_COMPLETIONS_LTE_ATTEMPTS_SQL = _with_marts("""x as (select 1)
+select player_id, game_id, completions, pass_attempts from fct_player_game
+where completions > pass_attempts""")
+
+CHECK_RECEPTIONS_LTE_TARGETS_SQL = _with_marts("""x as (select 1)
+select player_id, game_id, receptions, targets from fct_player_game where receptions > targets""")
+
+
+def _report_sql(table: str, check: str, column: str, failures_sql: str) -> str:
+    return (f"select '{table}' as table_name, '{check}' as check_name, '{column}' as column_name, "
+            f"f::bigint as failures, f = 0 as passed from ({failures_sql}) as t(f)")
+
+
+QUALITY_REPORT_SQL = _with_marts("x as (select 1)\n" + _union_sql(
+    [_report_sql(t, "not_null", c, f"select count(*) filter (where {c} is null) from {t}")
+     for t, c in NOT_NULL_KEYS]
+    + [_report_sql(t, "unique", c, f"select count(*) from (select {c} from {t} where {c} is not null "
+                                   f"group by {c} having count(*) > 1)")
+       for t, c in [("dim_player", "player_id"), ("dim_team", "team")]]
+    + [_report_sql(t, "unique_combination", f"{k},game_id",
+                   f"select count(*) from (select 1 from {t} group by {k}, game_id having count(*) > 1)")
+       for t, k in FACT_GRAINS]
+    + [_report_sql(child, "relationships", col,
+                   f"select count(*) from {child} c where {col} is not null and not exists "
+                   f"(select 1 from {parent} p where p.{field} = c.{col})")
+       for child, col, parent, field in RELATIONSHIPS]
+    + [_report_sql("stg_pbp", "accepted_values", "season_type",
+                   f"select count(*) from ({CHECK_SEASON_TYPE_VALUES_SQL})"),
+       _report_sql("stg_schedules", "accepted_values", "game_type",
+                   f"select count(*) from ({CHECK_GAME_TYPE_VALUES_SQL})")]
+    + [_report_sql(t, "accepted_range", c, f"select count(*) filter (where {c} < 0 or {c} > 1) from {t}")
+       for t, c in SUCCESS_RATES]
+    + [_report_sql("fct_player_game", "completions_lte_attempts", "completions,pass_attempts",
+                   "select count(*) from fct_player_game where completions > pass_attempts"),
+       _report_sql("fct_player_game", "receptions_lte_targets", "receptions,targets",
+                   "select count(*) from fct_player_game where receptions > targets")]))

@@ -57,3 +57,41 @@ def dim_team(fct_player_game: DataFrame, fct_team_game: DataFrame) -> DataFrame:
         .where(F.col("team").isNotNull())
         .distinct()
     )
+
+
+# Reference SQL (DuckDB dialect) over the raw ``rosters`` table.
+DIM_PLAYER_SQL = """
+select player_id, player_name, position, birth_date, college, height, weight, entry_year,
+       rookie_year, draft_club, draft_number
+from (
+    select gsis_id as player_id, full_name as player_name, position,
+           try_cast(birth_date as date) as birth_date, college, height, weight, entry_year,
+           rookie_year, draft_club, draft_number,
+           row_number() over (
+               partition by gsis_id
+               order by season desc, week desc nulls last, team asc nulls first,
+                        full_name nulls first, position nulls first,
+                        try_cast(birth_date as date) nulls first, college nulls first,
+                        height nulls first, weight nulls first, entry_year nulls first,
+                        rookie_year nulls first, draft_club nulls first, draft_number nulls first
+           ) as rn
+    from rosters
+    where gsis_id is not null
+)
+where rn = 1
+"""
+
+
+def _dim_team_sql() -> str:
+    from playmarts.operators.facts import FCT_PLAYER_GAME_SQL, FCT_TEAM_GAME_SQL
+    return f"""
+select team from (
+    select team from ({FCT_PLAYER_GAME_SQL})
+    union
+    select team from ({FCT_TEAM_GAME_SQL})
+)
+where team is not null
+"""
+
+
+DIM_TEAM_SQL = _dim_team_sql()

@@ -18,7 +18,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmarts.functions.expressions import not_two_point
-from playmarts.operators.lines import CONTEXT, ROLES, measure_agg
+from playmarts.operators.lines import (
+    CONTEXT,
+    PASSING_GAME_LINES_SQL,
+    PASSING_MEASURES,
+    RECEIVING_GAME_LINES_SQL,
+    RECEIVING_MEASURES,
+    ROLES,
+    RUSHING_GAME_LINES_SQL,
+    RUSHING_MEASURES,
+    measure_agg,
+)
 
 FCT_PLAYER_GAME_COLUMNS = [
     "player_id", "game_id", *CONTEXT,
@@ -134,3 +144,51 @@ def fct_team_game(stg_pbp: DataFrame) -> DataFrame:
             F.avg("success").alias("success_rate"),
         )
     )
+
+
+# Reference SQL over the raw ``pbp`` table (DuckDB dialect): the join form of the
+# player-game fact, three role aggregates merged by two full outer joins.
+FCT_PLAYER_GAME_SQL = f"""
+with passing as ({PASSING_GAME_LINES_SQL}),
+rushing as ({RUSHING_GAME_LINES_SQL}),
+receiving as ({RECEIVING_GAME_LINES_SQL}),
+merged as (
+    select passing.player_id as p_id, rushing.player_id as r_id,
+           coalesce(passing.player_id, rushing.player_id) as pr_player_id,
+           coalesce(passing.game_id, rushing.game_id) as pr_game_id,
+           passing, rushing
+    from passing full outer join rushing
+      on passing.player_id = rushing.player_id and passing.game_id = rushing.game_id
+)
+select
+    coalesce(m.pr_player_id, receiving.player_id) as player_id,
+    coalesce(m.pr_game_id, receiving.game_id) as game_id,
+    {", ".join(
+        f"case when m.p_id is not null then m.passing.{c} when m.r_id is not null "
+        f"then m.rushing.{c} else receiving.{c} end as {c}" for c in CONTEXT)},
+    {", ".join(f"m.passing.{name} as {name}" for name, _, _ in PASSING_MEASURES)},
+    {", ".join(f"m.rushing.{name} as {name}" for name, _, _ in RUSHING_MEASURES)},
+    {", ".join(f"receiving.{name} as {name}" for name, _, _ in RECEIVING_MEASURES)}
+from merged m
+full outer join receiving
+  on m.pr_player_id = receiving.player_id and m.pr_game_id = receiving.game_id
+"""
+
+FCT_TEAM_GAME_SQL = """
+select posteam as team, game_id, max(season) as season, max(week) as week,
+       max(season_type) as season_type, max(defteam) as opponent, max(home_team) as home_team,
+       max(away_team) as away_team, count(*) as plays,
+       sum(yards_gained)::bigint as total_yards, sum(pass_attempt)::bigint as pass_attempts,
+       sum(complete_pass)::bigint as completions, sum(passing_yards)::bigint as passing_yards,
+       sum(rush_attempt)::bigint as rush_attempts, sum(rushing_yards)::bigint as rushing_yards,
+       (sum(interception)
+        + sum(case when fumbled_1_team = posteam then fumble_lost else 0 end))::bigint as turnovers,
+       sum(touchdown)::bigint as touchdowns, sum(first_down)::bigint as first_downs,
+       sum(epa) as total_epa, avg(epa) as epa_per_play,
+       sum(case when pass_attempt = 1 then epa end) as pass_epa,
+       sum(case when rush_attempt = 1 then epa end) as rush_epa,
+       avg(success) as success_rate
+from pbp
+where posteam is not null and play_type in ('pass', 'run') and coalesce(two_point_attempt, 0) = 0
+group by posteam, game_id
+"""

@@ -107,3 +107,34 @@ def rushing_game_lines(stg_pbp: DataFrame) -> DataFrame:
 def receiving_game_lines(stg_pbp: DataFrame) -> DataFrame:
     """Targets, receiving totals and rates per receiver and game."""
     return game_lines(stg_pbp, "receiving")
+
+
+# Reference SQL over the raw ``pbp`` table (DuckDB dialect), used to test the lines.
+def _lines_sql(id_col: str, name_col: str, measures_sql: str) -> str:
+    return f"""
+select {id_col} as player_id, game_id, max({name_col}) as player_name, max(season) as season,
+       max(week) as week, max(season_type) as season_type, max(posteam) as team,
+       max(defteam) as opponent, {measures_sql}
+from pbp
+where {id_col} is not null and coalesce(two_point_attempt, 0) = 0
+group by {id_col}, game_id
+"""
+
+
+PASSING_GAME_LINES_SQL = _lines_sql("passer_player_id", "passer_player_name", """
+       sum(pass_attempt)::bigint as pass_attempts, sum(complete_pass)::bigint as completions,
+       sum(passing_yards)::bigint as passing_yards, sum(pass_touchdown)::bigint as passing_tds,
+       sum(interception)::bigint as interceptions, sum(sack)::bigint as sacks,
+       sum(air_yards)::bigint as air_yards, avg(cpoe) as cpoe, sum(epa) as passing_epa,
+       avg(epa) as passing_epa_per_play, avg(success) as passing_success_rate""")
+
+RUSHING_GAME_LINES_SQL = _lines_sql("rusher_player_id", "rusher_player_name", """
+       sum(rush_attempt)::bigint as carries, sum(rushing_yards)::bigint as rushing_yards,
+       sum(rush_touchdown)::bigint as rushing_tds, sum(epa) as rushing_epa,
+       avg(epa) as rushing_epa_per_play, avg(success) as rushing_success_rate""")
+
+RECEIVING_GAME_LINES_SQL = _lines_sql("receiver_player_id", "receiver_player_name", """
+       count(*) as targets, sum(complete_pass)::bigint as receptions,
+       sum(receiving_yards)::bigint as receiving_yards, sum(pass_touchdown)::bigint as receiving_tds,
+       sum(epa) as receiving_epa, avg(epa) as receiving_epa_per_play,
+       avg(success) as receiving_success_rate""")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from playmarts.functions.expressions import cast_date, cast_time_text
 from playmarts.sources.schemas import (
+    PLAYER_STATS_SHOWN_COLUMNS,
     RAW_PLAYER_STATS,
     RAW_ROSTERS,
     RAW_SCHEDULES,
@@ -45,3 +46,18 @@ def stg_schedules(raw_schedules: DataFrame) -> DataFrame:
         "gametime": cast_time_text("gametime").alias("gametime"),
     }
     return raw_schedules.select(*[casts.get(name, F.col(name)) for name in RAW_SCHEDULES.fieldNames()])
+
+
+# Reference SQL (DuckDB dialect) over the raw tables.
+STG_PBP_SQL = f"select {', '.join(STAGED_PBP_COLUMNS)} from pbp"
+
+STG_PLAYER_STATS_SQL = f"select {', '.join(PLAYER_STATS_SHOWN_COLUMNS)} from player_stats"
+
+STG_ROSTERS_SQL = "select {} from rosters".format(", ".join(
+    "try_cast(birth_date as date) as birth_date" if c == "birth_date" else c
+    for c in RAW_ROSTERS.fieldNames()))
+
+STG_SCHEDULES_SQL = "select {} from schedules".format(", ".join(
+    {"gameday": "try_cast(gameday as date) as gameday",
+     "gametime": "cast(try_cast(gametime as time) as varchar) as gametime"}.get(c, c)
+    for c in RAW_SCHEDULES.fieldNames()))

@@ -295,3 +295,32 @@ def official_stats_reconciliation(spark: SparkSession, data_dir: str) -> DataFra
             .where(F.col("_matched").isNull() | (F.col("difference") != 0))
             .select("player_id", "game_id", "dropbacks", "official_attempts", "official_sacks",
                     "difference"))
+
+
+# --- reference SQL (DuckDB dialect) over the raw tables ---------------------------------------------
+
+CURRENT_SEASON_WINDOW_SQL = """
+with a as (select max(try_cast(gameday as date)) as as_of from schedules),
+k as (select as_of, year(as_of) as y,
+             make_date(year(as_of), 9, 1)
+               + to_days(((8 - isodow(make_date(year(as_of), 9, 1))) % 7)::int) + to_days(3) as kickoff
+      from a),
+c as (select case when as_of >= kickoff then y else y - 1 end as last from k)
+select unnest(range(2014, last + 1))::int as season from c where last >= 2014"""
+
+
+def _reconciliation_sql() -> str:
+    from playmarts.operators.facts import FCT_PLAYER_GAME_SQL
+    return f"""
+with f as (select * from ({FCT_PLAYER_GAME_SQL}) where pass_attempts is not null)
+select f.player_id, f.game_id, f.pass_attempts as dropbacks, s.attempts as official_attempts,
+       s.sacks_suffered as official_sacks,
+       (case when s.player_id is not null
+             then f.pass_attempts - (coalesce(s.attempts, 0) + coalesce(s.sacks_suffered, 0)) end)::bigint
+           as difference
+from f left join player_stats s on f.player_id = s.player_id and f.game_id = s.game_id
+where s.player_id is null
+   or f.pass_attempts <> coalesce(s.attempts, 0) + coalesce(s.sacks_suffered, 0)"""
+
+
+OFFICIAL_STATS_RECONCILIATION_SQL = _reconciliation_sql()
