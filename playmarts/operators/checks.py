@@ -169,6 +169,31 @@ def _row_checks(table: DataFrame, table_name: str,
         F.col("r.failures").cast("bigint").alias("failures"), (F.col("r.failures") == 0).alias("passed"))
 
 
+def fact_checks(facts: dict[str, DataFrame]) -> DataFrame:
+    """The checks on the two facts alone (keys, grains, rates, completions, receptions),
+    in report form: what must pass before anything built from the facts is published."""
+    def gt(a: str, b: str) -> Column:
+        return F.coalesce(F.col(a) > F.col(b), F.lit(False))
+
+    per_table: dict[str, list] = {"fct_player_game": [], "fct_team_game": []}
+    for t, c in NOT_NULL_KEYS:
+        if t in per_table:
+            per_table[t].append(("not_null", c, F.col(c).isNull()))
+    for t, c in SUCCESS_RATES:
+        per_table[t].append(("accepted_range", c, outside_range(c, 0.0, 1.0)))
+    per_table["fct_player_game"] += [
+        ("completions_lte_attempts", "completions,pass_attempts", gt("completions", "pass_attempts")),
+        ("receptions_lte_targets", "receptions,targets", gt("receptions", "targets")),
+    ]
+    rows = [_row_checks(facts[t], t, checks) for t, checks in per_table.items()]
+    rows += [
+        _distinct_failures(unique_combination(facts[t], [k, "game_id"]), t, "unique_combination",
+                           f"{k},game_id")
+        for t, k in FACT_GRAINS
+    ]
+    return _union(rows)
+
+
 def _distinct_failures(violations: DataFrame, table_name: str, check_name: str,
                        column_name: str) -> DataFrame:
     return violations.agg(F.count(F.lit(1)).alias("failures")).select(
