@@ -25,9 +25,22 @@ from playmarts.operators.staging import stg_player_stats as stage_player_stats
 from playmarts.operators.staging import stg_rosters as stage_rosters
 from playmarts.operators.staging import stg_schedules as stage_schedules
 from playmarts.plans import analyses as an
+from playmarts.session import shared_dir
 from playmarts.sources.raw import latest_gameday, read_source, season_window
 from playmarts.sources.schemas import PLAYER_STATS_SHOWN_COLUMNS
 
+
+def materialized(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it from there.
+
+    For an intermediate result that several branches of one job read: each
+    branch would otherwise prune it differently and recompute it from the raw
+    plays, one full scan per branch. A reliable checkpoint also cuts the
+    lineage, so a lost executor never forces a recompute from the raw tables.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
 # --- staged sources and marts --------------------------------------------------------------------
 
 
@@ -44,13 +57,17 @@ def staged_schedules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def marts(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The four marts over the raw tables in ``data_dir``."""
-    plays = staged_pbp(spark, data_dir)
-    fpg, ftg = fct_player_game(plays), fct_team_game(plays)
+    """The four marts over the raw tables in ``data_dir``, each built once.
+
+    The checks read every mart several times, so the facts and the player
+    dimension are materialized; the team dimension is derived from the
+    materialized facts.
+    """
+    fpg, ftg = _facts(spark, data_dir)
     return {
         "fct_player_game": fpg,
         "fct_team_game": ftg,
-        "dim_player": dim_player(staged_rosters(spark, data_dir)),
+        "dim_player": materialized(dim_player(staged_rosters(spark, data_dir))),
         "dim_team": dim_team(fpg, ftg),
     }
 
@@ -113,8 +130,13 @@ def receiving_game_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _facts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Both facts, materialized: analyses and checks read them more than once."""
     plays = staged_pbp(spark, data_dir)
-    return fct_player_game(plays), fct_team_game(plays)
+    return materialized(fct_player_game(plays)), materialized(fct_team_game(plays))
+
+
+def _team_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialized(build_fct_team_game(spark, data_dir))
 
 
 def season_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +144,8 @@ def season_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def team_epa_rankings(spark: SparkSession, data_dir: str, season: int | None = None) -> DataFrame:
-    return an.team_epa_rankings(build_fct_team_game(spark, data_dir), season)
+    ftg = build_fct_team_game(spark, data_dir) if season is not None else _team_fact(spark, data_dir)
+    return an.team_epa_rankings(ftg, season)
 
 
 def team_epa_rankings_all_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +153,8 @@ def team_epa_rankings_all_seasons(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def team_game_counts(spark: SparkSession, data_dir: str, season: int | None = None) -> DataFrame:
-    return an.team_game_counts(build_fct_team_game(spark, data_dir), season)
+    ftg = build_fct_team_game(spark, data_dir) if season is not None else _team_fact(spark, data_dir)
+    return an.team_game_counts(ftg, season)
 
 
 def passer_primary_team(spark: SparkSession, data_dir: str, season: int | None = None) -> DataFrame:
@@ -172,7 +196,9 @@ def regression_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _pooled_fit(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    sample = regression_sample(spark, data_dir)
+    # The sample (one row per team-season) feeds the fit and the residuals:
+    # materialize it so the plays are scanned once.
+    sample = materialized(regression_sample(spark, data_dir))
     return sample, reg.ols_fit(sample, "early_epa", "late_epa")
 
 
@@ -225,11 +251,17 @@ def check_keys_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_dim_keys_unique(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ck.dim_keys_unique(marts(spark, data_dir))
+    plays = staged_pbp(spark, data_dir)
+    return ck.dim_keys_unique({
+        "dim_player": dim_player(staged_rosters(spark, data_dir)),
+        "dim_team": dim_team(fct_player_game(plays), fct_team_game(plays)),
+    })
 
 
 def check_fact_grain_unique(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ck.fact_grain_unique(marts(spark, data_dir))
+    plays = staged_pbp(spark, data_dir)
+    return ck.fact_grain_unique({"fct_player_game": fct_player_game(plays),
+                                 "fct_team_game": fct_team_game(plays)})
 
 
 def check_fact_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -245,7 +277,8 @@ def check_game_type_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_success_rate_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ck.success_rate_range(marts(spark, data_dir))
+    fpg, ftg = _facts(spark, data_dir)
+    return ck.success_rate_range({"fct_player_game": fpg, "fct_team_game": ftg})
 
 
 def check_completions_lte_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -256,6 +289,9 @@ def check_receptions_lte_targets(spark: SparkSession, data_dir: str) -> DataFram
     return ck.receptions_lte_targets(build_fct_player_game(spark, data_dir))
 
 
+
+
+
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return ck.quality_report(marts(spark, data_dir), staged_pbp(spark, data_dir),
                              staged_schedules(spark, data_dir))
