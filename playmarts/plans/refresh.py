@@ -61,8 +61,17 @@ def _schema_of(df: DataFrame, columns: list[str]) -> T.StructType:
     return T.StructType([T.StructField(c, fields[c].dataType, True) for c in columns])
 
 
+_MART_SCHEMAS: dict[str, T.StructType] = {}
+
+
 def mart_schemas(spark: SparkSession) -> dict[str, T.StructType]:
-    """Schemas of the four marts, derived from their definitions over an empty input."""
+    """Schemas of the four marts, derived once from their definitions over an empty input."""
+    if not _MART_SCHEMAS:
+        _MART_SCHEMAS.update(_derive_mart_schemas(spark))
+    return dict(_MART_SCHEMAS)
+
+
+def _derive_mart_schemas(spark: SparkSession) -> dict[str, T.StructType]:
     plays = stg_pbp(spark.createDataFrame([], RAW_SCHEMAS["pbp"]))
     rosters = stg_rosters(spark.createDataFrame([], RAW_SCHEMAS["rosters"]))
     fpg, ftg = fct_player_game(plays), fct_team_game(plays)
@@ -98,7 +107,7 @@ def _source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return conform(spark.read.parquet(source_path(data_dir, name)), RAW_SCHEMAS[name])
 
 
-def load_plays(store: TableStore, data_dir: str, seasons: list[int]) -> list[Entry]:
+def load_plays(store: TableStore, data_dir: str, seasons: list[int], commit: bool = True) -> list[Entry]:
     """Load raw plays one season at a time into a new version, then commit them all.
 
     The commit replaces the whole table, so seasons outside ``seasons`` and any
@@ -113,15 +122,18 @@ def load_plays(store: TableStore, data_dir: str, seasons: list[int]) -> list[Ent
         entry = store.write_season("pbp", batch, season, version)
         if entry.rows:
             entries.append(entry)
-    store.commit("pbp", entries)
+    if commit:
+        store.commit("pbp", entries)
     return entries
 
 
-def load_whole(store: TableStore, data_dir: str, name: str, seasons: list[int]) -> list[Entry]:
+def load_whole(store: TableStore, data_dir: str, name: str, seasons: list[int],
+               commit: bool = True) -> list[Entry]:
     """Load one non-play source for ``seasons`` and replace its raw table whole."""
     batch = _source(store.spark, data_dir, name).where(F.col("season").isin([int(s) for s in seasons]))
     entries = store.write(name, batch, by_season=False)
-    store.commit(name, entries)
+    if commit:
+        store.commit(name, entries)
     return entries
 
 
@@ -219,8 +231,7 @@ def publish_marts(store: TableStore, plays: DataFrame, rosters: DataFrame) -> tu
     if staging_ok:
         fpg_entries, fpg = _written(store, "fct_player_game", fct_player_game(plays), by_season=True)
         ftg_entries, ftg = _written(store, "fct_team_game", fct_team_game(plays), by_season=True)
-        store.commit("fct_player_game", fpg_entries)
-        store.commit("fct_team_game", ftg_entries)
+        store.commit_many({"fct_player_game": fpg_entries, "fct_team_game": ftg_entries})
         status += [Published("fct_player_game", True), Published("fct_team_game", True)]
         report = ck.fact_checks({"fct_player_game": fpg, "fct_team_game": ftg})
         facts_ok = report.where(~F.col("passed")).limit(1).count() == 0
@@ -268,16 +279,22 @@ def refresh_warehouse(spark: SparkSession, data_dir: str, as_of: dt.date | str |
     store = open_store(spark, root)
     seasons = default_seasons(spark, data_dir, as_of)
     loaded: dict[str, bool] = {}
+    written: dict[str, list[Entry]] = {}
     for name in RAW_TABLES:
         try:
             if name == "pbp":
-                load_plays(store, data_dir, seasons)
+                written[name] = load_plays(store, data_dir, seasons, commit=False)
             else:
-                load_whole(store, data_dir, name, seasons)
+                written[name] = load_whole(store, data_dir, name, seasons, commit=False)
             loaded[name] = True
         except Exception:
             loaded[name] = False
     load_ok = all(loaded.values())
+    if load_ok:
+        # The four raw tables are replaced together, or not at all.
+        store.commit_many(written)
+    else:
+        loaded = {name: False for name in RAW_TABLES}
     published = {t: False for t in MARTS}
     checks_ok = False
     if load_ok:

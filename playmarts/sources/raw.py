@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,16 +24,16 @@ def normalize_names(df: DataFrame) -> DataFrame:
     return df.toDF(*[c.lower() for c in df.columns])
 
 
-def _conformed(df: DataFrame, field: T.StructField) -> Column:
-    present = {c.lower(): c for c in df.columns}
+def _conformed(present: dict[str, str], field: T.StructField) -> str:
+    """SQL text for one declared column; all of them go to Spark in one ``selectExpr``."""
+    type_sql = field.dataType.simpleString()
     if field.name not in present:
-        value = F.lit(None).cast(field.dataType)
-    else:
-        value = F.col(f"`{present[field.name]}`").cast(field.dataType)
-        if isinstance(field.dataType, T.DoubleType):
-            # NaN is not a value here: treat it like the NULL it stands for.
-            value = F.when(F.isnan(value), F.lit(None).cast("double")).otherwise(value)
-    return value.alias(field.name)
+        return f"CAST(NULL AS {type_sql}) AS `{field.name}`"
+    value = f"CAST(`{present[field.name]}` AS {type_sql})"
+    if isinstance(field.dataType, T.DoubleType):
+        # NaN is not a value here: treat it like the NULL it stands for.
+        value = f"nanvl({value}, CAST(NULL AS DOUBLE))"
+    return f"{value} AS `{field.name}`"
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -44,7 +44,8 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     its declared type. That is what lets seasons with drifting inferred types
     be appended to one table. Columns not in the declaration are not stored.
     """
-    return df.select(*[_conformed(df, f) for f in schema.fields])
+    present = {c.lower(): c for c in df.columns}
+    return df.selectExpr(*[_conformed(present, f) for f in schema.fields])
 
 
 def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -26,7 +26,7 @@ import uuid
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -54,62 +54,93 @@ def new_id() -> str:
 
 
 class TableStore:
-    """Versioned tables under ``root`` (a shared folder every executor can reach)."""
+    """Versioned tables under ``root`` (a shared folder every executor can reach).
+
+    One job writes to a warehouse at a time (refreshes are serialised, as a
+    weekly full reload would be); the store reads the commit log once and then
+    keeps its own commits in memory.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._current: dict[str, list[Entry]] | None = None
 
     # --- writing ---------------------------------------------------------------------------------
 
     def version_path(self, table: str, version: str) -> str:
         return f"{self.root}/{table}/v{version}"
 
+    @staticmethod
+    def _counted_write(df: DataFrame, path: str, partition_by: str | None = None) -> int:
+        """Write ``df`` to ``path`` and return its row count, observed during the write."""
+        seen = Observation()
+        writer = df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.parquet(path)
+        return int(seen.get["rows"])
+
     def write(self, table: str, df: DataFrame, by_season: bool) -> list[Entry]:
         """Write ``df`` as a new, uncommitted version; return its entries with row counts.
 
-        Row counts come from the written files' footers, so no second pass over the data.
+        A season-split version is counted per season from the written files'
+        footers (no pass over the data); a whole table is counted while written.
         """
         path = self.version_path(table, new_id())
-        writer = df.write.mode("errorifexists")
         if by_season:
-            writer.partitionBy("season").parquet(path)
+            self._counted_write(df, path, "season")
             counts = self.spark.read.parquet(path).groupBy("season").count().collect()
             return [Entry(path, int(r["season"]), int(r["count"])) for r in counts if r["season"] is not None]
-        writer.parquet(path)
-        return [Entry(path, None, self.spark.read.parquet(path).count())]
+        return [Entry(path, None, self._counted_write(df, path))]
 
     def write_season(self, table: str, df: DataFrame, season: int, version: str) -> Entry:
         """Write one season's rows into ``version`` of a season-split table."""
         path = self.version_path(table, version)
-        df.drop("season").write.mode("errorifexists").parquet(f"{path}/season={int(season)}")
-        rows = self.spark.read.parquet(f"{path}/season={int(season)}").count()
+        rows = self._counted_write(df.drop("season"), f"{path}/season={int(season)}")
         return Entry(path, int(season), rows)
 
     def commit(self, table: str, entries: list[Entry]) -> None:
         """Make ``entries`` the table's current state in one appended commit file."""
+        self.commit_many({table: entries})
+
+    def commit_many(self, tables: dict[str, list[Entry]]) -> None:
+        """Replace several tables at once: one appended commit file names them all."""
         commit_id, now = new_id(), int(time.time() * 1000)
-        rows = [(table, commit_id, e.path, e.season, int(e.rows), now) for e in entries]
-        if not rows:
-            # An empty table still needs a commit, so that it replaces older content.
-            rows = [(table, commit_id, "", None, 0, now)]
+        rows = []
+        for table, entries in tables.items():
+            rows += [(table, commit_id, e.path, e.season, int(e.rows), now) for e in entries]
+            if not entries:
+                # An empty table still needs a commit, so that it replaces older content.
+                rows.append((table, commit_id, "", None, 0, now))
         (self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1)
          .write.mode("append").parquet(f"{self.root}/_commits"))
+        for table, entries in tables.items():
+            self._log()[table] = [e for e in entries if e.path]
 
     # --- reading ---------------------------------------------------------------------------------
 
+    def _log(self) -> dict[str, list[Entry]]:
+        """Latest entries of every table, read from the commit log on first use."""
+        if self._current is None:
+            current: dict[str, list[Entry]] = {}
+            try:
+                log = self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root}/_commits")
+                latest = log.groupBy("table_name").agg(F.max("commit_id").alias("commit_id"))
+                for r in log.join(latest, ["table_name", "commit_id"]).collect():
+                    entries = current.setdefault(r["table_name"], [])
+                    if r["path"]:
+                        entries.append(Entry(r["path"], r["season"], r["rows"]))
+            except Exception as err:
+                if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+                    raise
+            self._current = current
+        return self._current
+
     def entries(self, table: str) -> list[Entry] | None:
         """The latest commit's entries, or None if the table was never committed."""
-        try:
-            log = self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root}/_commits")
-        except Exception:
-            return None
-        latest = (log.where(F.col("table_name") == table)
-                  .agg(F.max("commit_id").alias("commit_id")))
-        current = log.join(latest, ["commit_id"]).where(F.col("table_name") == table).collect()
-        if not current:
-            return None
-        return [Entry(r["path"], r["season"], r["rows"]) for r in current if r["path"]]
+        entries = self._log().get(table)
+        return None if entries is None else list(entries)
 
     def exists(self, table: str) -> bool:
         return self.entries(table) is not None
