@@ -42,6 +42,19 @@ def relationships(child: DataFrame, column: str, parent: DataFrame, field: str)
             .join(keys, F.col(column) == F.col("_parent_key"), "left_anti"))
 
 
+def orphan_values(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
+    """Non-NULL values of ``column`` with no equal ``field`` in ``parent``, with ``rows``.
+
+    Child rows are counted per value before the anti-join, so the join sees
+    one row per distinct value: a team holding a large share of the fact
+    never sends all its rows through one join task.
+    """
+    per_value = (child.where(F.col(column).isNotNull())
+                 .groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("rows")))
+    keys = parent.select(F.col(field).alias("_parent_key")).where(F.col("_parent_key").isNotNull())
+    return per_value.join(keys, F.col("value") == F.col("_parent_key"), "left_anti")
+
+
 def accepted_values(table: DataFrame, column: str, values: list[str]) -> DataFrame:
     """Distinct non-NULL values outside ``values`` with their row count ``n``."""
     return (table.where(F.col(column).isNotNull() & ~F.col(column).isin(values))
@@ -134,8 +147,7 @@ def fact_grain_unique(marts: dict[str, DataFrame]) -> DataFrame:
 def fact_relationships(marts: dict[str, DataFrame]) -> DataFrame:
     """Non-NULL fact keys with no dimension row: (check_name, value, rows)."""
     return _union([
-        relationships(marts[child], col, marts[parent], field)
-        .groupBy(F.col(col).alias("value")).agg(F.count(F.lit(1)).alias("rows"))
+        orphan_values(marts[child], col, marts[parent], field)
         .select(F.lit(f"{child}.{col}").alias("check_name"), "value", "rows")
         for child, col, parent, field in RELATIONSHIPS
     ])
@@ -235,8 +247,10 @@ def quality_report(marts: dict[str, DataFrame], stg_pbp: DataFrame, stg_schedule
         for t, k in FACT_GRAINS
     ]
     rows += [
-        _distinct_failures(relationships(marts[child], col, marts[parent], field), child,
-                           "relationships", col)
+        orphan_values(marts[child], col, marts[parent], field)
+        .agg(F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("failures"))
+        .select(F.lit(child).alias("table_name"), F.lit("relationships").alias("check_name"),
+                F.lit(col).alias("column_name"), "failures", (F.col("failures") == 0).alias("passed"))
         for child, col, parent, field in RELATIONSHIPS
     ]
     rows += [
