@@ -100,6 +100,45 @@ def fct_player_game(stg_pbp: DataFrame) -> DataFrame:
     )
 
 
+def fct_player_game_by_joins(stg_pbp: DataFrame) -> DataFrame:
+    """The player-game fact as three role aggregates merged by two full outer joins.
+
+    Same rows as ``fct_player_game`` but three scans and several shuffles; kept
+    as an independent cross-check of the single-aggregation form. The second
+    join matches on the keys coalesced from the first, so a rusher who also
+    catches passes gets one row.
+    """
+    from playmarts.operators.lines import game_lines
+    passing, rushing, receiving = (
+        game_lines(stg_pbp, role).select(
+            *[F.col(c).alias(f"{role}_{c}") for c in ["player_id", "game_id", *CONTEXT]],
+            *[name for name, _, _ in ROLES[role][2]])
+        for role in ROLES)
+    first = passing.join(
+        rushing,
+        (F.col("passing_player_id") == F.col("rushing_player_id"))
+        & (F.col("passing_game_id") == F.col("rushing_game_id")),
+        "full")
+    key_id = F.coalesce("passing_player_id", "rushing_player_id")
+    key_game = F.coalesce("passing_game_id", "rushing_game_id")
+    merged = first.join(
+        receiving,
+        (key_id == F.col("receiving_player_id")) & (key_game == F.col("receiving_game_id")),
+        "full")
+
+    def first_role(c: str):
+        return (F.when(F.col("passing_player_id").isNotNull(), F.col(f"passing_{c}"))
+                .when(F.col("rushing_player_id").isNotNull(), F.col(f"rushing_{c}"))
+                .otherwise(F.col(f"receiving_{c}")).alias(c))
+
+    return merged.select(
+        F.coalesce("passing_player_id", "rushing_player_id", "receiving_player_id").alias("player_id"),
+        F.coalesce("passing_game_id", "rushing_game_id", "receiving_game_id").alias("game_id"),
+        *[first_role(c) for c in CONTEXT],
+        *FCT_PLAYER_GAME_COLUMNS[2 + len(CONTEXT):],
+    )
+
+
 def scrimmage_plays(stg_pbp: DataFrame) -> DataFrame:
     """Pass and run plays that have an offence, two-point tries excluded."""
     return stg_pbp.where(

@@ -72,6 +72,23 @@ def marts(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     }
 
 
+def register_staging_views(spark: SparkSession, data_dir: str) -> list[str]:
+    """Expose the four staged sources as temporary views for SQL users.
+
+    Views are lazy: a query over ``stg_pbp`` plans straight down to the pruned
+    Parquet scan, exactly like the DataFrame form.
+    """
+    views = {
+        "stg_pbp": staged_pbp(spark, data_dir),
+        "stg_player_stats": stage_player_stats(read_source(spark, data_dir, "player_stats")),
+        "stg_rosters": staged_rosters(spark, data_dir),
+        "stg_schedules": staged_schedules(spark, data_dir),
+    }
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    return list(views)
+
+
 def stg_pbp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged plays: the 51 modelled columns, every row kept."""
     return staged_pbp(spark, data_dir)

@@ -19,6 +19,7 @@ passes through the driver.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -43,6 +44,8 @@ from playmarts.sources.schemas import (
 )
 from playmarts.sources.store import Entry, TableStore, new_id
 
+log = logging.getLogger(__name__)
+
 RAW_TABLES = ["pbp", "player_stats", "rosters", "schedules"]
 MARTS = ["fct_player_game", "fct_team_game", "dim_player", "dim_team"]
 
@@ -117,11 +120,15 @@ def load_plays(store: TableStore, data_dir: str, seasons: list[int], commit: boo
     source = _source(store.spark, data_dir, "pbp")
     version = new_id()
     entries = []
+    total = 0
     for season in seasons:
         batch = source.where(F.col("season") == F.lit(int(season)))
         entry = store.write_season("pbp", batch, season, version)
+        total += entry.rows
+        log.info("pbp %s: %d rows, running total %d", season, entry.rows, total)
         if entry.rows:
             entries.append(entry)
+    log.info("pbp: %d rows written", total)
     if commit:
         store.commit("pbp", entries)
     return entries
@@ -132,6 +139,7 @@ def load_whole(store: TableStore, data_dir: str, name: str, seasons: list[int],
     """Load one non-play source for ``seasons`` and replace its raw table whole."""
     batch = _source(store.spark, data_dir, name).where(F.col("season").isin([int(s) for s in seasons]))
     entries = store.write(name, batch, by_season=False)
+    log.info("%s: %d rows written", name, sum(e.rows for e in entries))
     if commit:
         store.commit(name, entries)
     return entries

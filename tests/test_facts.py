@@ -7,7 +7,12 @@ import pytest
 from builders import raw
 from conftest import duck_over
 from frames import assert_same_rows
-from playmarts.operators.facts import FCT_PLAYER_GAME_SQL, fct_player_game, fct_team_game
+from playmarts.operators.facts import (
+    FCT_PLAYER_GAME_SQL,
+    fct_player_game,
+    fct_player_game_by_joins,
+    fct_team_game,
+)
 from playmarts.operators.staging import stg_pbp
 
 
@@ -139,3 +144,17 @@ def test_team_fact_scan_reads_only_needed_columns(spark, data_root):
     plan = df._jdf.queryExecution().executedPlan().toString()
     read_schema = plan[plan.index("ReadSchema:"):].split("\n")[0]
     assert "desc" not in read_schema and "weather" not in read_schema and "passer_player_id" not in read_schema
+
+
+def test_fused_player_fact_equals_spark_join_form(spark, data_root):
+    plays = stg_pbp(spark.read.parquet(f"{data_root}/odd/pbp.parquet"))
+    assert_same_rows(fct_player_game(plays).toPandas(), fct_player_game_by_joins(plays).toPandas())
+
+
+def test_staging_views_prune_like_dataframes(spark, data_root):
+    from playmarts.plans.jobs import register_staging_views
+    assert set(register_staging_views(spark, str(data_root / "sf0.01"))) >= {"stg_pbp", "stg_schedules"}
+    df = spark.sql("select posteam, count(*) as n from stg_pbp group by posteam")
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    read_schema = plan[plan.index("ReadSchema:"):].split("\n")[0]
+    assert "posteam" in read_schema and "epa" not in read_schema

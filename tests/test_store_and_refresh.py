@@ -133,3 +133,19 @@ def test_full_refresh_reports_every_table(spark, data_root, tmp_path):
     assert set(out) == set(refresh.RAW_TABLES + refresh.MARTS)
     assert out["pbp"]["rows"] == spark.read.parquet(f"{data_root}/sf0.01/pbp.parquet").count()
     assert len({r["run_ok"] for r in out.values()}) == 1
+
+
+def test_analyses_over_stored_facts_prune_seasons(spark, data_root, tmp_path):
+    from playmarts.plans import analyses as an
+    root = str(tmp_path / "wh")
+    refresh.refresh_seasons(spark, str(data_root / "sf0.1"), seasons=[2014, 2015], root=root)
+    store = TableStore(spark, root)
+    ftg = refresh.read_table(store, "fct_team_game")
+    ranked = an.team_epa_rankings(ftg, 2015)
+    plan = ranked._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(season" in plan and "(season#" in plan and "= 2015)" in plan
+    assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
+    from playmarts.plans import jobs
+    assert_same_rows(ranked.toPandas(), jobs.team_epa_rankings(spark, str(data_root / "sf0.1"), 2015).toPandas())
+    only_2015 = refresh.read_table(store, "fct_team_game", seasons=[2015])
+    assert only_2015.select("season").distinct().collect()[0]["season"] == 2015
