@@ -169,6 +169,11 @@ def team_epa_rankings_all_seasons(spark: SparkSession, data_dir: str) -> DataFra
     return an.team_epa_rankings_all_seasons(build_fct_team_game(spark, data_dir))
 
 
+def team_defense_rankings(spark: SparkSession, data_dir: str, season: int | None = None) -> DataFrame:
+    ftg = build_fct_team_game(spark, data_dir) if season is not None else _team_fact(spark, data_dir)
+    return an.team_defense_rankings(ftg, season)
+
+
 def team_game_counts(spark: SparkSession, data_dir: str, season: int | None = None) -> DataFrame:
     ftg = build_fct_team_game(spark, data_dir) if season is not None else _team_fact(spark, data_dir)
     return an.team_game_counts(ftg, season)

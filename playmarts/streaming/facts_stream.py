@@ -79,15 +79,53 @@ def run_fact_stream(spark: SparkSession, fact: str, landing_dir: str, table_dir:
     query.awaitTermination()
 
 
+def _latest_snapshot(spark: SparkSession, table_dir: str) -> int | None:
+    """Epoch covered by the newest compacted snapshot, if any (read from its commit files)."""
+    try:
+        marks = spark.read.parquet(f"{table_dir}/snapshot_commits")
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return None
+        raise
+    return marks.agg(F.max("upto")).first()[0]
+
+
 def current_fact(spark: SparkSession, fact: str, table_dir: str) -> DataFrame:
-    """The fact as of the latest processed micro-batch: the newest change per key."""
+    """The fact as of the latest processed micro-batch: the newest change per key.
+
+    Reads the newest compacted snapshot (if any) plus only the change folders
+    after it; partition pruning on ``epoch`` skips everything older.
+    """
     _, keys, columns = FACTS[fact]
+    upto = _latest_snapshot(spark, table_dir)
     changes = spark.read.parquet(f"{table_dir}/changes")
+    if upto is not None:
+        snapshot = (spark.read.parquet(f"{table_dir}/snapshots/upto={upto}")
+                    .withColumn("epoch", F.lit(upto).cast(changes.schema["epoch"].dataType)))
+        changes = changes.where(F.col("epoch") > F.lit(upto)).unionByName(snapshot)
     latest = F.max_by(F.struct(*[c for c in columns if c not in keys]), F.col("epoch"))
     return (changes.groupBy(*keys).agg(latest.alias("row"))
             .select(*keys, "row.*").select(*columns))
 
 
+def compact_fact(spark: SparkSession, fact: str, table_dir: str) -> int | None:
+    """Write the current fact as a snapshot so later reads skip the older changes.
+
+    The snapshot is written to its own folder first and becomes visible only
+    when its commit file is appended, so a compaction that dies half-way
+    changes nothing. Returns the epoch the snapshot covers.
+    """
+    changes = spark.read.parquet(f"{table_dir}/changes")
+    upto = changes.agg(F.max("epoch")).first()[0]
+    if upto is None or upto == _latest_snapshot(spark, table_dir):
+        return upto
+    snapshot = current_fact(spark, fact, table_dir)
+    snapshot.write.mode("overwrite").parquet(f"{table_dir}/snapshots/upto={int(upto)}")
+    (spark.createDataFrame([(int(upto),)], "upto bigint").coalesce(1)
+     .write.mode("append").parquet(f"{table_dir}/snapshot_commits"))
+    return int(upto)
+
+
 def _stream_job(spark: SparkSession, data_dir: str, fact: str, table_dir: str | None) -> DataFrame:
     table_dir = table_dir or f"{shared_dir(spark)}/playmarts-stream-{fact}-{new_id()}"
     run_fact_stream(spark, fact, data_dir, table_dir, file_glob="pbp.parquet")

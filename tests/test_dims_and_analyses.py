@@ -176,3 +176,14 @@ def test_display_rounding_is_half_even_after_sorting(spark, schemas):
     out = an.rankings_display(an.team_epa_rankings(ftg, 2024), an.qb_efficiency(fpg, ftg, 2024)).collect()
     assert [(r["name"], r["rank"]) for r in out] == [("BBB", 1), ("AAA", 2)]
     assert [r["metric"] for r in out] == [0.014, 0.012]
+
+
+def test_defence_is_the_opponent_row(spark, schemas):
+    rows = [dict(team_game("AAA", "G1", 1, 40, 8.0, 0.5), opponent="BBB"),
+            dict(team_game("CCC", "G2", 1, 60, -3.0, 0.25), opponent="BBB"),
+            dict(team_game("BBB", "G1", 1, 50, 5.0, 0.6), opponent="AAA")]
+    ftg = table(spark, schemas["fct_team_game"], rows)
+    out = {r["team"]: r for r in an.team_defense_rankings(ftg, 2024).collect()}
+    assert out["BBB"]["epa_per_play_allowed"] == pytest.approx(0.05)
+    assert out["BBB"]["games"] == 2 and out["AAA"]["games"] == 1
+    assert [r["team"] for r in an.team_defense_rankings(ftg, 2024).collect()] == ["BBB", "AAA"]

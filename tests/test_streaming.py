@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from frames import assert_same_rows
 from playmarts.operators.facts import fct_player_game, fct_team_game
 from playmarts.operators.staging import stg_pbp
-from playmarts.streaming.facts_stream import current_fact, run_fact_stream
+from playmarts.streaming.facts_stream import compact_fact, current_fact, run_fact_stream
 
 
 def test_stream_restarts_and_late_games(spark, data_root, tmp_path):
@@ -23,6 +23,7 @@ def test_stream_restarts_and_late_games(spark, data_root, tmp_path):
     tables = {fact: str(tmp_path / fact) for fact in ["fct_team_game", "fct_player_game"]}
     for fact, table_dir in tables.items():
         run_fact_stream(spark, fact, str(landing), table_dir, file_glob="*.parquet", max_files_per_trigger=1)
+        compact_fact(spark, fact, table_dir)
 
     # The late game arrives after later games; its rows must update the facts.
     plays.where(F.col("game_id") == late_game).write.parquet(str(tmp_path / "late"))
