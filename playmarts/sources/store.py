@@ -57,8 +57,9 @@ class TableStore:
     """Versioned tables under ``root`` (a shared folder every executor can reach).
 
     One job writes to a warehouse at a time (refreshes are serialised, as a
-    weekly full reload would be); the store reads the commit log once and then
-    keeps its own commits in memory.
+    weekly full reload would be); a store object reads the commit log once and
+    then keeps its own commits in memory, so open a new one (or call
+    ``reload``) to see commits made elsewhere.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -113,7 +114,11 @@ class TableStore:
             if not entries:
                 # An empty table still needs a commit, so that it replaces older content.
                 rows.append((table, commit_id, "", None, 0, now))
-        (self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1)
+        # Built from literals on the JVM side; one task writes the one commit file.
+        records = F.array(*[
+            F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(r, COMMIT_SCHEMA.fields)])
+            for r in rows])
+        (self.spark.range(1).select(F.inline(records)).coalesce(1)
          .write.mode("append").parquet(f"{self.root}/_commits"))
         for table, entries in tables.items():
             self._log()[table] = [e for e in entries if e.path]
@@ -137,6 +142,10 @@ class TableStore:
             self._current = current
         return self._current
 
+    def reload(self) -> None:
+        """Forget what was read from the commit log; the next read sees every commit."""
+        self._current = None
+
     def entries(self, table: str) -> list[Entry] | None:
         """The latest commit's entries, or None if the table was never committed."""
         entries = self._log().get(table)
