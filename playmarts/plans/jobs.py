@@ -6,8 +6,8 @@ sources as ``pbp.parquet``, ``player_stats.parquet``, ``rosters.parquet`` and
 the raw plays inside the same plan, so Catalyst prunes each scan to the
 columns the job needs and pushes filters to it.
 
-Jobs that write (loads, refreshes, streams) live in ``plans.refresh`` and
-``streaming``.
+Jobs that write (loads, mart builds, refreshes, streams) live in
+``plans.refresh`` and ``streaming``.
 """
 
 from __future__ import annotations
@@ -110,23 +110,23 @@ def stg_schedules(spark: SparkSession, data_dir: str) -> DataFrame:
     return staged_schedules(spark, data_dir)
 
 
-def build_fct_player_game(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The player-game fact over the raw plays."""
+def player_game_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The player-game fact over the raw plays (lazy; nothing is written)."""
     return fct_player_game(staged_pbp(spark, data_dir))
 
 
-def build_fct_team_game(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The offensive team-game fact over the raw plays."""
+def team_game_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The offensive team-game fact over the raw plays (lazy; nothing is written)."""
     return fct_team_game(staged_pbp(spark, data_dir))
 
 
-def build_dim_player(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The player dimension over the raw rosters."""
+def player_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The player dimension over the raw rosters (lazy; nothing is written)."""
     return dim_player(staged_rosters(spark, data_dir))
 
 
-def build_dim_team(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The team dimension over both facts."""
+def team_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The team dimension over both facts (lazy; nothing is written)."""
     plays = staged_pbp(spark, data_dir)
     return dim_team(fct_player_game(plays), fct_team_game(plays))
 
@@ -153,29 +153,29 @@ def _facts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def _team_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialized(build_fct_team_game(spark, data_dir))
+    return materialized(team_game_fact(spark, data_dir))
 
 
 def season_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    return an.season_list(build_fct_team_game(spark, data_dir))
+    return an.season_list(team_game_fact(spark, data_dir))
 
 
 def team_epa_rankings(spark: SparkSession, data_dir: str, season: int | None = None) -> DataFrame:
-    ftg = build_fct_team_game(spark, data_dir) if season is not None else _team_fact(spark, data_dir)
+    ftg = team_game_fact(spark, data_dir) if season is not None else _team_fact(spark, data_dir)
     return an.team_epa_rankings(ftg, season)
 
 
 def team_epa_rankings_all_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
-    return an.team_epa_rankings_all_seasons(build_fct_team_game(spark, data_dir))
+    return an.team_epa_rankings_all_seasons(team_game_fact(spark, data_dir))
 
 
 def team_defense_rankings(spark: SparkSession, data_dir: str, season: int | None = None) -> DataFrame:
-    ftg = build_fct_team_game(spark, data_dir) if season is not None else _team_fact(spark, data_dir)
+    ftg = team_game_fact(spark, data_dir) if season is not None else _team_fact(spark, data_dir)
     return an.team_defense_rankings(ftg, season)
 
 
 def team_game_counts(spark: SparkSession, data_dir: str, season: int | None = None) -> DataFrame:
-    ftg = build_fct_team_game(spark, data_dir) if season is not None else _team_fact(spark, data_dir)
+    ftg = team_game_fact(spark, data_dir) if season is not None else _team_fact(spark, data_dir)
     return an.team_game_counts(ftg, season)
 
 
@@ -210,7 +210,7 @@ def rankings_display(spark: SparkSession, data_dir: str, season: int | None = No
 
 
 def early_late_splits(spark: SparkSession, data_dir: str) -> DataFrame:
-    return an.early_late_splits(build_fct_team_game(spark, data_dir))
+    return an.early_late_splits(team_game_fact(spark, data_dir))
 
 
 def regression_sample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -304,11 +304,11 @@ def check_success_rate_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_completions_lte_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ck.completions_lte_attempts(build_fct_player_game(spark, data_dir))
+    return ck.completions_lte_attempts(player_game_fact(spark, data_dir))
 
 
 def check_receptions_lte_targets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ck.receptions_lte_targets(build_fct_player_game(spark, data_dir))
+    return ck.receptions_lte_targets(player_game_fact(spark, data_dir))
 
 
 
@@ -338,7 +338,7 @@ def official_stats_reconciliation(spark: SparkSession, data_dir: str) -> DataFra
     Both sides are keyed by (player_id, game_id), so this is one shuffle join
     of the fact's passers with the box scores.
     """
-    fpg = build_fct_player_game(spark, data_dir).where(F.col("pass_attempts").isNotNull())
+    fpg = player_game_fact(spark, data_dir).where(F.col("pass_attempts").isNotNull())
     official = stage_player_stats(read_source(spark, data_dir, "player_stats")).select(
         "player_id", "game_id",
         F.col("attempts").alias("official_attempts"),

@@ -319,6 +319,49 @@ def refresh_warehouse(spark: SparkSession, data_dir: str, as_of: dt.date | str |
     return _status_frame(spark, rows, "table_name string, rows bigint, published boolean, run_ok boolean")
 
 
+# --- building single marts -----------------------------------------------------------------------
+
+def _stored_facts(store: TableStore, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Build both facts from the raw plays, write them partitioned by season, commit, read back."""
+    plays = stg_pbp(_source(store.spark, data_dir, "pbp"))
+    entries = {t: store.write(t, build(plays), by_season=True)
+               for t, build in [("fct_player_game", fct_player_game), ("fct_team_game", fct_team_game)]}
+    store.commit_many(entries)
+    return read_table(store, "fct_player_game"), read_table(store, "fct_team_game")
+
+
+def build_fct_player_game(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Rebuild the player-game fact whole, store it partitioned by season, return the stored rows."""
+    store = open_store(spark, root)
+    plays = stg_pbp(_source(spark, data_dir, "pbp"))
+    store.commit("fct_player_game", store.write("fct_player_game", fct_player_game(plays), by_season=True))
+    return read_table(store, "fct_player_game")
+
+
+def build_fct_team_game(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Rebuild the team-game fact whole, store it partitioned by season, return the stored rows."""
+    store = open_store(spark, root)
+    plays = stg_pbp(_source(spark, data_dir, "pbp"))
+    store.commit("fct_team_game", store.write("fct_team_game", fct_team_game(plays), by_season=True))
+    return read_table(store, "fct_team_game")
+
+
+def build_dim_player(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Rebuild the player dimension whole, store it, return the stored rows."""
+    store = open_store(spark, root)
+    rosters = stg_rosters(_source(spark, data_dir, "rosters"))
+    store.commit("dim_player", store.write("dim_player", dim_player(rosters), by_season=False))
+    return read_table(store, "dim_player")
+
+
+def build_dim_team(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Store both facts, then the team dimension built from the stored facts; return it."""
+    store = open_store(spark, root)
+    fpg, ftg = _stored_facts(store, data_dir)
+    store.commit("dim_team", store.write("dim_team", dim_team(fpg, ftg), by_season=False))
+    return read_table(store, "dim_team")
+
+
 # --- replacing chosen seasons --------------------------------------------------------------------
 
 def refresh_seasons(spark: SparkSession, data_dir: str, seasons: list[int] | None = None,
