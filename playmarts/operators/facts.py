@@ -6,10 +6,9 @@ side. A role the player did not fill leaves its columns NULL, never 0.
 
 ``fct_team_game``: one row per offence and game over scrimmage plays.
 
-Both are single aggregations: one scan of the plays and one shuffle on the
-grain. Every aggregate is algebraic (sum, count, avg, max), so Spark combines
-partial results map-side and a hot team or game never gathers its raw rows in
-one task.
+Both read the plays once. Every aggregate is algebraic (sums, counts,
+maxima), so Spark combines partial results map-side and a hot team or game
+never gathers its raw rows in one task.
 """
 
 from __future__ import annotations
@@ -68,26 +67,63 @@ def _role_rows(stg_pbp: DataFrame) -> DataFrame:
     )
 
 
-def fct_player_game(stg_pbp: DataFrame) -> DataFrame:
+# Text attributes kept with ``max``. Spark cannot hold text in a hash-aggregation
+# buffer, so a ``max`` over text turns the whole aggregate into a sort-based one
+# that sorts every raw play. The facts therefore aggregate in two phases: first
+# hash-aggregate numeric partial results per (key, text attributes), then roll
+# those few partial rows up per key, sorting only them.
+_PLAYER_TEXT = ["player_name", "season_type", "team", "opponent"]
+_PLAY_COLUMNS = sorted({src for _, _, ms in ROLES.values() for _, _, src in ms if src})
+
+
+def _partials(columns: list[str]) -> list:
+    """Per-group sums and non-NULL counts of ``columns``, plus a row count."""
+    out = [F.count(F.lit(1)).alias("_rows")]
+    for c in columns:
+        out += [F.sum(c).alias(f"_sum_{c}"), F.count(c).alias(f"_n_{c}")]
+    return out
+
+
+def _rolled(kind: str, src: str | None, where=None):
+    """Combine partial sums/counts into a final sum, mean or line count."""
+    def part(name):
+        return F.col(name) if where is None else F.when(where, F.col(name))
+    if kind == "count":
+        return F.sum(part("_rows")).cast("bigint")
+    total = F.sum(part(f"_sum_{src}"))
+    if kind == "sum":
+        return total
+    return F.try_divide(total.cast("double"), F.sum(part(f"_n_{src}")).cast("double"))
+
+
+def fct_player_game(stg_pbp: DataFrame, two_phase: bool = True) -> DataFrame:
     """Passing, rushing and receiving lines merged into one row per player and game.
 
     Rather than three aggregates joined by two full outer joins (three scans
-    and five shuffles), each play is exploded into one row per role and a
-    single ``groupBy`` computes every role's measures with conditional
-    aggregates. Context columns come from the first role the player filled in
-    that game, in the order passing, rushing, receiving.
+    and five shuffles), each play is exploded into one row per role and
+    aggregated by player, game and role; the roles are then merged with
+    conditional aggregates. Context columns come from the first role the
+    player filled in that game, in the order passing, rushing, receiving.
+
+    ``two_phase=False`` does it in one aggregation over the role rows, the
+    form a streaming query needs (it allows one stateful aggregate).
     """
-    rows = _role_rows(stg_pbp)
+    if two_phase:
+        per_role = _role_rows(stg_pbp).groupBy("player_id", "game_id", "role", *_PLAYER_TEXT).agg(
+            F.max("season").alias("season"), F.max("week").alias("week"), *_partials(_PLAY_COLUMNS))
+    else:
+        per_role = _role_rows(stg_pbp)
     aggs = []
     for i, (role, (_, _, measures)) in enumerate(ROLES.items()):
         in_role = F.col("role") == i
         aggs.append(F.max(F.when(in_role, F.lit(True))).alias(f"_has_{role}"))
         aggs += [F.max(F.when(in_role, F.col(c))).alias(f"_{role}_{c}") for c in CONTEXT]
-        aggs += [
-            measure_agg(kind, F.when(in_role, F.col(src) if src else F.lit(1))).alias(name)
-            for name, kind, src in measures
-        ]
-    merged = rows.groupBy("player_id", "game_id").agg(*aggs)
+        if two_phase:
+            aggs += [_rolled(kind, src, in_role).alias(name) for name, kind, src in measures]
+        else:
+            aggs += [measure_agg(kind, F.when(in_role, F.col(src) if src else F.lit(1))).alias(name)
+                     for name, kind, src in measures]
+    merged = per_role.groupBy("player_id", "game_id").agg(*aggs)
 
     def first_role(c: str):
         return (F.when(F.col("_has_passing"), F.col(f"_passing_{c}"))
@@ -148,13 +184,63 @@ def scrimmage_plays(stg_pbp: DataFrame) -> DataFrame:
     )
 
 
-def fct_team_game(stg_pbp: DataFrame) -> DataFrame:
+_TEAM_TEXT = ["season_type", "defteam", "home_team", "away_team"]
+_TEAM_COLUMNS = ["yards_gained", "pass_attempt", "complete_pass", "passing_yards", "rush_attempt",
+                 "rushing_yards", "interception", "touchdown", "first_down", "epa", "success",
+                 "_own_fumble", "_pass_epa", "_rush_epa"]
+
+
+def fct_team_game(stg_pbp: DataFrame, two_phase: bool = True) -> DataFrame:
     """Offensive line per team and game over scrimmage plays.
 
     A lost fumble is a turnover only when the offence itself fumbled
     (``fumbled_1_team`` equals ``posteam``); ``fumble_lost`` is set on the
-    play whoever lost the ball.
+    play whoever lost the ball. Aggregated in two phases like the player
+    fact, so only partial rows are sorted for the text maxima;
+    ``two_phase=False`` gives the single aggregation a streaming query needs.
     """
+    if not two_phase:
+        return _fct_team_game_one_pass(stg_pbp)
+    plays = scrimmage_plays(stg_pbp).select(
+        F.col("posteam").alias("team"), "game_id", "season", "week", *_TEAM_TEXT,
+        *[c for c in _TEAM_COLUMNS if not c.startswith("_")],
+        F.when(F.col("fumbled_1_team") == F.col("posteam"), F.col("fumble_lost")).otherwise(0)
+        .alias("_own_fumble"),
+        F.when(F.col("pass_attempt") == 1, F.col("epa")).alias("_pass_epa"),
+        F.when(F.col("rush_attempt") == 1, F.col("epa")).alias("_rush_epa"),
+    )
+    partial = plays.groupBy("team", "game_id", *_TEAM_TEXT).agg(
+        F.max("season").alias("season"), F.max("week").alias("week"), *_partials(_TEAM_COLUMNS))
+
+    def total(c: str):
+        return _rolled("sum", c)
+
+    return partial.groupBy("team", "game_id").agg(
+        F.max("season").alias("season"),
+        F.max("week").alias("week"),
+        F.max("season_type").alias("season_type"),
+        F.max("defteam").alias("opponent"),
+        F.max("home_team").alias("home_team"),
+        F.max("away_team").alias("away_team"),
+        F.sum("_rows").alias("plays"),
+        total("yards_gained").alias("total_yards"),
+        total("pass_attempt").alias("pass_attempts"),
+        total("complete_pass").alias("completions"),
+        total("passing_yards").alias("passing_yards"),
+        total("rush_attempt").alias("rush_attempts"),
+        total("rushing_yards").alias("rushing_yards"),
+        (total("interception") + total("_own_fumble")).alias("turnovers"),
+        total("touchdown").alias("touchdowns"),
+        total("first_down").alias("first_downs"),
+        total("epa").alias("total_epa"),
+        _rolled("avg", "epa").alias("epa_per_play"),
+        total("_pass_epa").alias("pass_epa"),
+        total("_rush_epa").alias("rush_epa"),
+        _rolled("avg", "success").alias("success_rate"),
+    ).select(*FCT_TEAM_GAME_COLUMNS)
+
+
+def _fct_team_game_one_pass(stg_pbp: DataFrame) -> DataFrame:
     own_fumble = F.when(F.col("fumbled_1_team") == F.col("posteam"), F.col("fumble_lost")).otherwise(0)
     return (
         scrimmage_plays(stg_pbp)

@@ -1,7 +1,8 @@
 """The two facts maintained continuously from plays arriving as files.
 
 Plays are read with Structured Streaming from a landing folder. The same fact
-definitions as the batch build aggregate them; Spark keeps the running sums,
+definitions as the batch build aggregate them, in their single-aggregation
+form (a streaming query allows one stateful aggregate); Spark keeps the running sums,
 counts and maxima per (player or team, game) in its state store, so a late
 play of an old game simply updates that game's row, and repeated rows count
 each time as in the batch build. No watermark is set: a game stays open to
@@ -69,7 +70,7 @@ def run_fact_stream(spark: SparkSession, fact: str, landing_dir: str, table_dir:
     build, _, _ = FACTS[fact]
     plays = stg_pbp(play_stream(spark, landing_dir, file_glob, max_files_per_trigger))
     query = (
-        build(plays).writeStream
+        build(plays, two_phase=False).writeStream
         .outputMode("update")
         .foreachBatch(_append_changes(table_dir))
         .option("checkpointLocation", checkpoint_dir or f"{table_dir}/_checkpoint")

@@ -158,3 +158,18 @@ def test_staging_views_prune_like_dataframes(spark, data_root):
     plan = df._jdf.queryExecution().executedPlan().toString()
     read_schema = plan[plan.index("ReadSchema:"):].split("\n")[0]
     assert "posteam" in read_schema and "epa" not in read_schema
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_one_pass_and_two_phase_facts_agree(spark, data_root, scale):
+    plays = stg_pbp(spark.read.parquet(f"{data_root}/{scale}/pbp.parquet"))
+    assert_same_rows(fct_team_game(plays).toPandas(), fct_team_game(plays, two_phase=False).toPandas())
+    assert_same_rows(fct_player_game(plays).toPandas(), fct_player_game(plays, two_phase=False).toPandas())
+
+
+def test_team_fact_hash_aggregates_raw_plays(spark, data_root):
+    """Only the partial rows go through the sort-based aggregate, never the raw plays."""
+    df = fct_team_game(stg_pbp(spark.read.parquet(f"{data_root}/sf0.01/pbp.parquet")))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    scan_side = plan[plan.rindex("HashAggregate"):]
+    assert "SortAggregate" not in scan_side and "Scan parquet" in scan_side
