@@ -270,7 +270,10 @@ def gated_publish_marts(spark: SparkSession, data_dir: str, root: str | None = N
     store = open_store(spark, root)
     plays = stg_pbp(_source(spark, data_dir, "pbp"))
     rosters = stg_rosters(_source(spark, data_dir, "rosters"))
-    status, _ = publish_marts(store, plays, rosters)
+    status, ok = publish_marts(store, plays, rosters)
+    if not ok:
+        log.error("checks failed; unpublished marts keep their last version: %s",
+                  [s.table for s in status if not s.published])
     published = {s.table: s.published for s in status}
     return _status_frame(spark, [(t, published[t], store.rows(t)) for t in MARTS],
                          "table_name string, published boolean, rows bigint")
@@ -314,6 +317,8 @@ def refresh_warehouse(spark: SparkSession, data_dir: str, as_of: dt.date | str |
         report = ck.quality_report(marts, plays, stg_schedules(read_table(store, "schedules")))
         checks_ok = report.where(~F.col("passed")).limit(1).count() == 0
     run_ok = load_ok and checks_ok
+    if not run_ok:
+        log.error("refresh failed: loads %s, checks passed %s", loaded, checks_ok)
     rows = [(t, store.rows(t), loaded[t], run_ok) for t in RAW_TABLES]
     rows += [(t, store.rows(t), published[t], run_ok) for t in MARTS]
     return _status_frame(spark, rows, "table_name string, rows bigint, published boolean, run_ok boolean")
