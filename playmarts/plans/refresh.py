@@ -110,6 +110,26 @@ def _source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return conform(spark.read.parquet(source_path(data_dir, name)), RAW_SCHEMAS[name])
 
 
+def _season_batch(spark: SparkSession, data_dir: str, name: str, season: int,
+                  whole: DataFrame) -> DataFrame:
+    """One season of a source, conformed on its own.
+
+    A source laid out by season (``<name>.parquet/season=<year>/``) is read one
+    folder at a time, so each season's files get their own inferred schema and
+    are cast to the declaration before they meet another season: a column that
+    is all NULL (and typed as a number) in one season never clashes with its
+    text in the next. A single-table source is filtered to the season instead.
+    """
+    folder = f"{source_path(data_dir, name)}/season={int(season)}"
+    try:
+        batch = spark.read.parquet(folder)
+    except Exception as err:
+        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+            raise
+        return whole.where(F.col("season") == F.lit(int(season)))
+    return conform(batch.withColumn("season", F.lit(int(season))), RAW_SCHEMAS[name])
+
+
 def load_plays(store: TableStore, data_dir: str, seasons: list[int], commit: bool = True) -> list[Entry]:
     """Load raw plays one season at a time into a new version, then commit them all.
 
@@ -117,12 +137,13 @@ def load_plays(store: TableStore, data_dir: str, seasons: list[int], commit: boo
     earlier partial load disappear together; a stop before the commit leaves
     the previous table in place.
     """
-    source = _source(store.spark, data_dir, "pbp")
+    spark = store.spark
+    whole = _source(spark, data_dir, "pbp")
     version = new_id()
     entries = []
     total = 0
     for season in seasons:
-        batch = source.where(F.col("season") == F.lit(int(season)))
+        batch = _season_batch(spark, data_dir, "pbp", season, whole)
         entry = store.write_season("pbp", batch, season, version)
         total += entry.rows
         log.info("pbp %s: %d rows, running total %d", season, entry.rows, total)

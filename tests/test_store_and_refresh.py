@@ -36,6 +36,22 @@ def test_type_drift_between_seasons(spark, tmp_path):
     assert sorted((r["season"], r["passer_player_id"]) for r in back.collect()) == [(2014, None), (2015, "00-0000001")]
 
 
+def test_seasons_with_drifting_types_load_into_one_table(spark, tmp_path):
+    """A source laid out by season, where one season's id column was inferred as a
+    number (all NULL) and the next season's as text, loads into one text column."""
+    src = tmp_path / "src" / "pbp.parquet"
+    spark.createDataFrame([("G1", 1, 1, None, float("nan"))],
+                          "game_id string, play_id bigint, week int, passer_player_id int, epa double") \
+        .write.parquet(str(src / "season=2014"))
+    spark.createDataFrame([("G2", 2, 1, "00-0000001", 0.5)],
+                          "game_id string, play_id bigint, week int, passer_player_id string, epa double") \
+        .write.parquet(str(src / "season=2015"))
+    stored = refresh.load_raw_pbp(spark, str(tmp_path / "src"), seasons=[2014, 2015], root=str(tmp_path / "wh"))
+    assert dict(stored.dtypes)["passer_player_id"] == "string"
+    rows = sorted((r["season"], r["passer_player_id"], r["epa"]) for r in stored.collect())
+    assert rows == [(2014, None, None), (2015, "00-0000001", 0.5)]
+
+
 def test_nan_becomes_null(spark):
     df = spark.createDataFrame([(float("nan"),), (1.5,)], "epa double")
     out = [r["epa"] for r in conform(df, RAW_PBP).collect()]
