@@ -27,7 +27,7 @@ from playmarts.operators.staging import stg_schedules as stage_schedules
 from playmarts.plans import analyses as an
 from playmarts.session import shared_dir
 from playmarts.sources.raw import latest_gameday, read_source, season_window
-from playmarts.sources.schemas import PLAYER_STATS_SHOWN_COLUMNS
+from playmarts.sources.schemas import FIRST_SEASON, PLAYER_STATS_SHOWN_COLUMNS
 
 
 def materialized(df: DataFrame) -> DataFrame:
@@ -323,7 +323,7 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_season_window(spark: SparkSession, data_dir: str, as_of: str | None = None,
-                          first: int = 2014) -> DataFrame:
+                          first: int = FIRST_SEASON) -> DataFrame:
     """Seasons ``first`` through the one current on ``as_of`` (default: latest gameday)."""
     if as_of is None:
         bounds = latest_gameday(staged_schedules(spark, data_dir))
