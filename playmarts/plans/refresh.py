@@ -320,6 +320,7 @@ def refresh_warehouse(spark: SparkSession, data_dir: str, as_of: dt.date | str |
                 written[name] = load_whole(store, data_dir, name, seasons, commit=False)
             loaded[name] = True
         except Exception:
+            log.exception("loading %s failed", name)
             loaded[name] = False
     load_ok = all(loaded.values())
     if load_ok:

@@ -92,7 +92,10 @@ class TableStore:
         if by_season:
             self._counted_write(df, path, "season")
             counts = self.spark.read.parquet(path).groupBy("season").count().collect()
-            return [Entry(path, int(r["season"]), int(r["count"])) for r in counts if r["season"] is not None]
+            if any(r["season"] is None for r in counts):
+                # Never drop rows silently: a season-split table cannot place them.
+                raise ValueError(f"{table}: rows without a season cannot be stored by season")
+            return [Entry(path, int(r["season"]), int(r["count"])) for r in counts]
         return [Entry(path, None, self._counted_write(df, path))]
 
     def write_season(self, table: str, df: DataFrame, season: int, version: str) -> Entry:

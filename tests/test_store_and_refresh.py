@@ -166,3 +166,27 @@ def test_analyses_over_stored_facts_prune_seasons(spark, data_root, tmp_path):
     assert_same_rows(ranked.toPandas(), jobs.team_epa_rankings(spark, str(data_root / "sf0.1"), 2015).toPandas())
     only_2015 = refresh.read_table(store, "fct_team_game", seasons=[2015])
     assert only_2015.select("season").distinct().collect()[0]["season"] == 2015
+
+
+def test_rows_without_a_season_are_refused_not_dropped(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "wh"))
+    df = spark.createDataFrame([(2024, 1), (None, 2)], "season int, x int")
+    with pytest.raises(ValueError):
+        store.write("t", df, by_season=True)
+    assert store.entries("t") is None
+
+
+def test_failed_load_publishes_nothing(spark, data_root, tmp_path, monkeypatch):
+    root = str(tmp_path / "wh")
+    real = refresh.load_whole
+
+    def failing(store, data_dir, name, seasons, commit=True):
+        if name == "rosters":
+            raise RuntimeError("source unreadable")  # made-up failure for the test
+        return real(store, data_dir, name, seasons, commit)
+
+    monkeypatch.setattr(refresh, "load_whole", failing)
+    out = {r["table_name"]: r for r in refresh.refresh_warehouse(
+        spark, str(data_root / "sf0.01"), root=root).collect()}
+    assert not any(r["run_ok"] for r in out.values())
+    assert all(r["rows"] == 0 and not r["published"] for r in out.values())
