@@ -164,6 +164,10 @@ def test_analyses_over_stored_facts_prune_seasons(spark, data_root, tmp_path):
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
     from playmarts.plans import jobs
     assert_same_rows(ranked.toPandas(), jobs.team_epa_rankings(spark, str(data_root / "sf0.1"), 2015).toPandas())
+    newest = an.team_epa_rankings(ftg)
+    newest.collect()
+    newest_plan = newest._jdf.queryExecution().executedPlan().toString()
+    assert "dynamicpruningexpression(season" in newest_plan
     only_2015 = refresh.read_table(store, "fct_team_game", seasons=[2015])
     assert only_2015.select("season").distinct().collect()[0]["season"] == 2015
 
