@@ -36,8 +36,12 @@ def shared_dir(spark: SparkSession) -> str:
     without it is an error, because a machine-local folder would not survive
     the loss of an executor.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if configured:
+        if sc.getCheckpointDir() is None:
+            # Named in the session but not yet given to the context: DataFrame.checkpoint needs it there.
+            sc.setCheckpointDir(configured)
         return configured.rstrip("/")
     if spark.sparkContext.master.startswith("local"):
         path = tempfile.mkdtemp(prefix="playmarts-")
