@@ -128,3 +128,19 @@ def test_by_season_fits_equal_separate_fits(spark, four_points):
     assert by[2020]["slope_std_err"] is None
     pooled = reg.ols_fit(four_points, "early_epa", "late_epa").collect()[0]
     assert pooled["slope"] == pytest.approx(2.15)
+
+
+@pytest.mark.parametrize("t,df", [(0.3, 3), (1.7, 5), (2.5, 12), (4.0, 40), (-1.2, 7), (6.0, 200)])
+def test_t_tail_against_numerical_integration(t, df):
+    """The continued-fraction tail equals the t density integrated numerically."""
+    log_c = math.lgamma((df + 1) / 2) - math.lgamma(df / 2) - 0.5 * math.log(df * math.pi)
+    x = np.linspace(abs(t), abs(t) + 400.0, 2_000_001)
+    density = np.exp(log_c - (df + 1) / 2 * np.log1p(x * x / df))
+    tail = float(np.sum((density[1:] + density[:-1]) * np.diff(x)) / 2)
+    assert t_two_sided_p(t, df) == pytest.approx(2 * tail, rel=1e-4, abs=1e-9)
+
+
+@pytest.mark.parametrize("df", [1, 2, 5, 30, 382])
+def test_t_quantile_round_trip(df):
+    q = t_quantile(0.975, df)
+    assert t_two_sided_p(q, df) == pytest.approx(0.05, rel=1e-9)
