@@ -144,3 +144,28 @@ def test_t_tail_against_numerical_integration(t, df):
 def test_t_quantile_round_trip(df):
     q = t_quantile(0.975, df)
     assert t_two_sided_p(q, df) == pytest.approx(0.05, rel=1e-9)
+
+
+def test_pooled_fit_agrees_with_spark_ml(spark, data_root):
+    """Coefficients, standard errors and moderate p-values agree with Spark ML's normal-equation fit."""
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import LinearRegression
+
+    from playmarts.plans import jobs
+
+    data_dir = str(data_root / "sf0.1")
+    sample = jobs.regression_sample(spark, data_dir)
+    ours = {r["term"]: r for r in jobs.early_late_regression(spark, data_dir).collect()}
+    features = VectorAssembler(inputCols=["early_epa"], outputCol="features").transform(sample)
+    model = LinearRegression(featuresCol="features", labelCol="late_epa", solver="normal",
+                             regParam=0.0).fit(features)
+    summary = model.summary
+    assert ours["early_epa"]["coef"] == pytest.approx(model.coefficients[0], rel=1e-9)
+    assert ours["const"]["coef"] == pytest.approx(model.intercept, rel=1e-9, abs=1e-12)
+    assert ours["early_epa"]["std_err"] == pytest.approx(summary.coefficientStandardErrors[0], rel=1e-6)
+    assert ours["const"]["std_err"] == pytest.approx(summary.coefficientStandardErrors[1], rel=1e-6)
+    assert ours["early_epa"]["p_value"] == pytest.approx(summary.pValues[0], rel=1e-4, abs=1e-12)
+    assert ours["const"]["p_value"] == pytest.approx(summary.pValues[1], rel=1e-4, abs=1e-12)
+    stats = jobs.regression_summary(spark, data_dir).collect()[0]
+    assert stats["r_squared"] == pytest.approx(summary.r2, rel=1e-9)
+    assert stats["n"] == summary.numInstances
