@@ -28,18 +28,27 @@ from playmarts.plans import analyses as an
 from playmarts.session import shared_dir
 from playmarts.sources.raw import latest_gameday, read_source, season_window
 from playmarts.sources.schemas import FIRST_SEASON, PLAYER_STATS_SHOWN_COLUMNS
+from playmarts.sources.store import new_id
 
 
-def materialized(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and read it from there.
+def materialized(df: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Write ``df`` once as a Parquet table in the shared folder and read it from there.
 
     For an intermediate result that several branches of one job read: each
     branch would otherwise prune it differently and recompute it from the raw
-    plays, one full scan per branch. A reliable checkpoint also cuts the
-    lineage, so a lost executor never forces a recompute from the raw tables.
+    plays, one full scan per branch. Written as Parquet (rather than an RDD
+    checkpoint) each branch still reads only its columns, and a table split by
+    ``partition_by`` lets season filters, even ones only known at run time,
+    skip folders. It also cuts the lineage: a lost executor never forces a
+    recompute from the raw tables.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/playmarts-materialized/{new_id()}"
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(path)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 # --- staged sources and marts --------------------------------------------------------------------
 
@@ -149,11 +158,12 @@ def receiving_game_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def _facts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Both facts, materialized: analyses and checks read them more than once."""
     plays = staged_pbp(spark, data_dir)
-    return materialized(fct_player_game(plays)), materialized(fct_team_game(plays))
+    return (materialized(fct_player_game(plays), "season"),
+            materialized(fct_team_game(plays), "season"))
 
 
 def _team_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialized(team_game_fact(spark, data_dir))
+    return materialized(team_game_fact(spark, data_dir), "season")
 
 
 def season_list(spark: SparkSession, data_dir: str) -> DataFrame:
