@@ -1,4 +1,7 @@
-"""Small typed inputs built inside tests; every column not given is NULL."""
+"""Small typed inputs built inside tests; every column not given is NULL.
+
+All ids, names, teams and games in these inputs are made up for the tests.
+"""
 
 from __future__ import annotations
 

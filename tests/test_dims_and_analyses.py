@@ -136,9 +136,10 @@ def test_only_sacks_and_null_cpoe(spark, schemas):
 
 
 def test_names_that_collide_stay_separate(spark, schemas):
+    # Two made-up players who share one abbreviated name.
     fpg, ftg = qb_inputs(spark, schemas, [
-        player_game("X1", "AAA", "G1", 30, 0, 20, 1.0, name="J.Daniels"),
-        player_game("X2", "BBB", "G1", 30, 0, 20, 2.0, name="J.Daniels"),
+        player_game("X1", "AAA", "G1", 30, 0, 20, 1.0, name="J.Doe"),
+        player_game("X2", "BBB", "G1", 30, 0, 20, 2.0, name="J.Doe"),
     ], {"AAA": 1, "BBB": 1})
     assert len(an.qb_efficiency(fpg, ftg, 2024).collect()) == 2
 
