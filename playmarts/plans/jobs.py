@@ -199,6 +199,11 @@ def passer_season_totals(spark: SparkSession, data_dir: str, season: int | None
     return an.passer_season_totals(fpg, season, ftg)
 
 
+def passer_weekly_trend(spark: SparkSession, data_dir: str, season: int | None = None) -> DataFrame:
+    fpg, ftg = _facts(spark, data_dir)
+    return an.passer_weekly_trend(fpg, season, ftg)
+
+
 def qb_efficiency(spark: SparkSession, data_dir: str, season: int | None = None) -> DataFrame:
     fpg, ftg = _facts(spark, data_dir)
     return an.qb_efficiency(fpg, ftg, season)
