@@ -72,7 +72,9 @@ def marts(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     dimension are materialized; the team dimension is derived from the
     materialized facts.
     """
-    fpg, ftg = _facts(spark, data_dir)
+    plays = staged_pbp(spark, data_dir)
+    fpg = materialized(fct_player_game(plays), "season")
+    ftg = materialized(fct_team_game(plays), "season")
     return {
         "fct_player_game": fpg,
         "fct_team_game": ftg,
@@ -156,10 +158,11 @@ def receiving_game_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _facts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Both facts, materialized: analyses and checks read them more than once."""
+    """The player fact (lazy: the passer analyses read it once, through one
+    aggregate) and the team fact, materialized: it gives both the newest season
+    and the team game counts."""
     plays = staged_pbp(spark, data_dir)
-    return (materialized(fct_player_game(plays), "season"),
-            materialized(fct_team_game(plays), "season"))
+    return fct_player_game(plays), materialized(fct_team_game(plays), "season")
 
 
 def _team_fact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -210,8 +213,9 @@ def qb_efficiency(spark: SparkSession, data_dir: str, season: int | None = None)
 
 
 def qb_efficiency_all_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
-    fpg, ftg = _facts(spark, data_dir)
-    return an.qb_efficiency_all_seasons(fpg, ftg)
+    # Every season at once: each fact is read once, so nothing is materialized.
+    plays = staged_pbp(spark, data_dir)
+    return an.qb_efficiency_all_seasons(fct_player_game(plays), fct_team_game(plays))
 
 
 def qb_qualifier_bounds(spark: SparkSession, data_dir: str, season: int | None = None) -> DataFrame:
@@ -314,8 +318,9 @@ def check_game_type_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_success_rate_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    fpg, ftg = _facts(spark, data_dir)
-    return ck.success_rate_range({"fct_player_game": fpg, "fct_team_game": ftg})
+    plays = staged_pbp(spark, data_dir)
+    return ck.success_rate_range({"fct_player_game": fct_player_game(plays),
+                                  "fct_team_game": fct_team_game(plays)})
 
 
 def check_completions_lte_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
