@@ -36,7 +36,7 @@ from playmarts.operators.facts import (
 )
 from playmarts.operators.staging import stg_pbp, stg_rosters, stg_schedules
 from playmarts.session import shared_dir
-from playmarts.sources.raw import conform, seasons_through, source_path
+from playmarts.sources.raw import conform, normalize_names, scan_seasons, seasons_through, source_path
 from playmarts.sources.schemas import (
     PLAYER_STATS_SHOWN_COLUMNS,
     RAW_SCHEMAS,
@@ -107,7 +107,7 @@ def default_seasons(spark: SparkSession, data_dir: str, as_of: dt.date | str | N
 
 
 def _source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return conform(spark.read.parquet(source_path(data_dir, name)), RAW_SCHEMAS[name])
+    return conform(normalize_names(spark.read.parquet(source_path(data_dir, name))), RAW_SCHEMAS[name])
 
 
 def _season_batch(spark: SparkSession, data_dir: str, name: str, season: int,
@@ -127,7 +127,7 @@ def _season_batch(spark: SparkSession, data_dir: str, name: str, season: int,
         if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
             raise
         return whole.where(F.col("season") == F.lit(int(season)))
-    return conform(batch.withColumn("season", F.lit(int(season))), RAW_SCHEMAS[name])
+    return conform(normalize_names(batch).withColumn("season", F.lit(int(season))), RAW_SCHEMAS[name])
 
 
 def load_plays(store: TableStore, data_dir: str, seasons: list[int], commit: bool = True) -> list[Entry]:
@@ -158,7 +158,7 @@ def load_plays(store: TableStore, data_dir: str, seasons: list[int], commit: boo
 def load_whole(store: TableStore, data_dir: str, name: str, seasons: list[int],
                commit: bool = True) -> list[Entry]:
     """Load one non-play source for ``seasons`` and replace its raw table whole."""
-    batch = _source(store.spark, data_dir, name).where(F.col("season").isin([int(s) for s in seasons]))
+    batch = scan_seasons(_source(store.spark, data_dir, name), seasons)
     entries = store.write(name, batch, by_season=False)
     log.info("%s: %d rows written", name, sum(e.rows for e in entries))
     if commit:

@@ -50,11 +50,16 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one raw source as delivered, conformed to its declared schema."""
-    return conform(spark.read.parquet(source_path(data_dir, name)), RAW_SCHEMAS[name])
+    return conform(normalize_names(spark.read.parquet(source_path(data_dir, name))), RAW_SCHEMAS[name])
 
 
 def scan_seasons(df: DataFrame, seasons: list[int] | None) -> DataFrame:
-    """Keep rows of the given seasons (all rows when ``seasons`` is None)."""
+    """Keep rows of the given seasons (all rows when ``seasons`` is None).
+
+    The filter reaches the Parquet scan, so a source split by season skips
+    the other seasons' folders and a single table skips row groups by their
+    season statistics.
+    """
     if seasons is None:
         return df
     return df.where(F.col("season").isin([int(s) for s in seasons]))

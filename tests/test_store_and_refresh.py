@@ -194,3 +194,11 @@ def test_failed_load_publishes_nothing(spark, data_root, tmp_path, monkeypatch):
         spark, str(data_root / "sf0.01"), root=root).collect()}
     assert not any(r["run_ok"] for r in out.values())
     assert all(r["rows"] == 0 and not r["published"] for r in out.values())
+
+
+def test_upper_case_source_names_load(spark, tmp_path):
+    src = tmp_path / "src"
+    spark.createDataFrame([(2014, "BBB", "00-0000009")], "SEASON int, TEAM string, GSIS_ID string") \
+        .write.parquet(str(src / "rosters.parquet"))
+    stored = refresh.load_raw_rosters(spark, str(src), seasons=[2014], root=str(tmp_path / "wh"))
+    assert [(r["season"], r["team"], r["gsis_id"]) for r in stored.collect()] == [(2014, "BBB", "00-0000009")]
