@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -47,6 +48,9 @@ from playmarts.sources.store import Entry, TableStore, new_id
 log = logging.getLogger(__name__)
 
 RAW_TABLES = ["pbp", "player_stats", "rosters", "schedules"]
+# Independent loads and mart writes are submitted from this many threads at once,
+# so small jobs overlap instead of queueing; Spark shares the executors among them.
+BUILD_THREADS = 4
 MARTS = ["fct_player_game", "fct_team_game", "dim_player", "dim_team"]
 
 
@@ -250,16 +254,21 @@ def publish_marts(store: TableStore, plays: DataFrame, rosters: DataFrame) -> tu
     status: list[Published] = []
     ok = True
 
-    dp_entries, _ = _written(store, "dim_player", dim_player(rosters), by_season=False)
+    with ThreadPoolExecutor(BUILD_THREADS) as pool:
+        player_dim = pool.submit(_written, store, "dim_player", dim_player(rosters), False)
+        staging = pool.submit(lambda: ck.season_type_values(plays).limit(1).count() == 0)
+        dp_entries, _ = player_dim.result()
+        staging_ok = staging.result()
     store.commit("dim_player", dp_entries)
     status.append(Published("dim_player", True))
 
-    staging_ok = ck.season_type_values(plays).limit(1).count() == 0
     ok &= staging_ok
     facts_ok = False
     if staging_ok:
-        fpg_entries, fpg = _written(store, "fct_player_game", fct_player_game(plays), by_season=True)
-        ftg_entries, ftg = _written(store, "fct_team_game", fct_team_game(plays), by_season=True)
+        with ThreadPoolExecutor(BUILD_THREADS) as pool:
+            player_fact = pool.submit(_written, store, "fct_player_game", fct_player_game(plays), True)
+            team_fact = pool.submit(_written, store, "fct_team_game", fct_team_game(plays), True)
+            (fpg_entries, fpg), (ftg_entries, ftg) = player_fact.result(), team_fact.result()
         store.commit_many({"fct_player_game": fpg_entries, "fct_team_game": ftg_entries})
         status += [Published("fct_player_game", True), Published("fct_team_game", True)]
         report = ck.fact_checks({"fct_player_game": fpg, "fct_team_game": ftg})
@@ -312,16 +321,21 @@ def refresh_warehouse(spark: SparkSession, data_dir: str, as_of: dt.date | str |
     seasons = default_seasons(spark, data_dir, as_of)
     loaded: dict[str, bool] = {}
     written: dict[str, list[Entry]] = {}
-    for name in RAW_TABLES:
-        try:
-            if name == "pbp":
-                written[name] = load_plays(store, data_dir, seasons, commit=False)
-            else:
-                written[name] = load_whole(store, data_dir, name, seasons, commit=False)
-            loaded[name] = True
-        except Exception:
-            log.exception("loading %s failed", name)
-            loaded[name] = False
+
+    def load(name: str) -> list[Entry]:
+        if name == "pbp":
+            return load_plays(store, data_dir, seasons, commit=False)
+        return load_whole(store, data_dir, name, seasons, commit=False)
+
+    with ThreadPoolExecutor(BUILD_THREADS) as pool:
+        pending = {name: pool.submit(load, name) for name in RAW_TABLES}
+        for name, future in pending.items():
+            try:
+                written[name] = future.result()
+                loaded[name] = True
+            except Exception:
+                log.exception("loading %s failed", name)
+                loaded[name] = False
     load_ok = all(loaded.values())
     if load_ok:
         # The four raw tables are replaced together, or not at all.
