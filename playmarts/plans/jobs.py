@@ -12,6 +12,8 @@ Jobs that write (loads, mart builds, refreshes, streams) live in
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,12 +75,16 @@ def marts(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     materialized facts.
     """
     plays = staged_pbp(spark, data_dir)
-    fpg = materialized(fct_player_game(plays), "season")
-    ftg = materialized(fct_team_game(plays), "season")
+    # The three writes are independent: submit them together so small jobs overlap.
+    with ThreadPoolExecutor(3) as pool:
+        fpg = pool.submit(materialized, fct_player_game(plays), "season")
+        ftg = pool.submit(materialized, fct_team_game(plays), "season")
+        dp = pool.submit(materialized, dim_player(staged_rosters(spark, data_dir)))
+        fpg, ftg, dp = fpg.result(), ftg.result(), dp.result()
     return {
         "fct_player_game": fpg,
         "fct_team_game": ftg,
-        "dim_player": materialized(dim_player(staged_rosters(spark, data_dir))),
+        "dim_player": dp,
         "dim_team": dim_team(fpg, ftg),
     }
 
