@@ -56,14 +56,17 @@ def materialized(df: DataFrame, partition_by: str | None = None) -> DataFrame:
 
 
 def staged_pbp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw plays in ``data_dir``, conformed and staged (lazy)."""
     return stage_pbp(read_source(spark, data_dir, "pbp"))
 
 
 def staged_rosters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw rosters in ``data_dir``, conformed and staged (lazy)."""
     return stage_rosters(read_source(spark, data_dir, "rosters"))
 
 
 def staged_schedules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw schedules in ``data_dir``, conformed and staged (lazy)."""
     return stage_schedules(read_source(spark, data_dir, "schedules"))
 
 
@@ -149,14 +152,19 @@ def team_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def passing_game_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passing totals and rates per passer and game from the plays, two-point tries left out
+    so the totals agree with official box scores."""
     return game_lines(staged_pbp(spark, data_dir), "passing")
 
 
 def rushing_game_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rushing totals and rates per rusher and game from the plays, two-point tries left out."""
     return game_lines(staged_pbp(spark, data_dir), "rushing")
 
 
 def receiving_game_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Targets, receiving totals and rates per receiver and game from the plays, two-point
+    tries left out."""
     return game_lines(staged_pbp(spark, data_dir), "receiving")
 
 
@@ -176,69 +184,85 @@ def _team_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def season_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seasons present in the team-game fact, newest first: the choices a season picker offers."""
     return an.season_list(team_game_fact(spark, data_dir))
 
 
 def team_epa_rankings(spark: SparkSession, data_dir: str, season: int | None = None) -> DataFrame:
+    """Teams of one regular season (default: the newest) ranked by EPA per play, weighted
+    by plays, with success rate and games played."""
     ftg = team_game_fact(spark, data_dir) if season is not None else _team_fact(spark, data_dir)
     return an.team_epa_rankings(ftg, season)
 
 
 def team_epa_rankings_all_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The team rankings of every regular season at once, one row per season and team."""
     return an.team_epa_rankings_all_seasons(team_game_fact(spark, data_dir))
 
 
 def team_defense_rankings(spark: SparkSession, data_dir: str, season: int | None = None) -> DataFrame:
+    """Defences of one regular season ranked by EPA per play allowed, lowest first."""
     ftg = team_game_fact(spark, data_dir) if season is not None else _team_fact(spark, data_dir)
     return an.team_defense_rankings(ftg, season)
 
 
 def team_game_counts(spark: SparkSession, data_dir: str, season: int | None = None) -> DataFrame:
+    """Regular-season games per team in one season: the denominator of the passer bar."""
     ftg = team_game_fact(spark, data_dir) if season is not None else _team_fact(spark, data_dir)
     return an.team_game_counts(ftg, season)
 
 
 def passer_primary_team(spark: SparkSession, data_dir: str, season: int | None = None) -> DataFrame:
+    """The team each player threw the most official attempts for in one season."""
     fpg, ftg = _facts(spark, data_dir)
     return an.passer_primary_team(fpg, season, ftg)
 
 
 def passer_season_totals(spark: SparkSession, data_dir: str, season: int | None = None) -> DataFrame:
+    """Season passing totals and rates per passer id, across all the passer's teams."""
     fpg, ftg = _facts(spark, data_dir)
     return an.passer_season_totals(fpg, season, ftg)
 
 
 def passer_weekly_trend(spark: SparkSession, data_dir: str, season: int | None = None) -> DataFrame:
+    """Each passer's season to date, week by week, in one regular season."""
     fpg, ftg = _facts(spark, data_dir)
     return an.passer_weekly_trend(fpg, season, ftg)
 
 
 def qb_efficiency(spark: SparkSession, data_dir: str, season: int | None = None) -> DataFrame:
+    """Qualified passers of one regular season ranked by EPA per dropback."""
     fpg, ftg = _facts(spark, data_dir)
     return an.qb_efficiency(fpg, ftg, season)
 
 
 def qb_efficiency_all_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Qualified passers of every regular season, each season computed on its own."""
     # Every season at once: each fact is read once, so nothing is materialized.
     plays = staged_pbp(spark, data_dir)
     return an.qb_efficiency_all_seasons(fct_player_game(plays), fct_team_game(plays))
 
 
 def qb_qualifier_bounds(spark: SparkSession, data_dir: str, season: int | None = None) -> DataFrame:
+    """The passer bar of one season as a game range and a display label."""
     fpg, ftg = _facts(spark, data_dir)
     return an.qb_qualifier_bounds(an.qb_efficiency(fpg, ftg, season))
 
 
 def rankings_display(spark: SparkSession, data_dir: str, season: int | None = None) -> DataFrame:
+    """The team and passer tables of one season as a dashboard shows them: ranked on
+    unrounded values, then rounded half to even."""
     fpg, ftg = _facts(spark, data_dir)
     return an.rankings_display(an.team_epa_rankings(ftg, season), an.qb_efficiency(fpg, ftg, season))
 
 
 def early_late_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per team-season, EPA per play in weeks 1-9 and after week 9, with game counts."""
     return an.early_late_splits(team_game_fact(spark, data_dir))
 
 
 def regression_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Team-seasons with at least three games in each half and both rates known."""
     return an.regression_sample(early_late_splits(spark, data_dir))
 
 
@@ -256,23 +280,27 @@ def early_late_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def regression_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sampled team-season with its fitted late-season EPA and residual."""
     sample, fit = _pooled_fit(spark, data_dir)
     return reg.with_fitted(sample, fit, "early_epa", "late_epa").select(
         "team", "season", "early_epa", "late_epa", "fitted", "residual")
 
 
 def regression_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole-model statistics of the early-versus-late fit."""
     _, fit = _pooled_fit(spark, data_dir)
     return reg.summary_from_fit(fit)
 
 
 def regression_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Residual skew, kurtosis, Jarque-Bera, omnibus and Durbin-Watson of the fit."""
     sample, fit = _pooled_fit(spark, data_dir)
     points = reg.with_fitted(sample, fit, "early_epa", "late_epa")
     return reg.residual_diagnostics(points, ["season", "team"])
 
 
 def regression_headline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Slope, R² and the slope's p-value of the fit as display text."""
     from playmarts.functions.display import fixed_text, scientific_text
     _, fit = _pooled_fit(spark, data_dir)
     return fit.select(
@@ -284,6 +312,7 @@ def regression_headline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def early_late_regression_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The early-versus-late fit computed separately for each season."""
     fit = reg.ols_fit(regression_sample(spark, data_dir), "early_epa", "late_epa", ["season"])
     return fit.select(
         "season", F.col("n").cast("bigint").alias("n"), "slope", "intercept", "r_squared",
@@ -294,10 +323,12 @@ def early_late_regression_by_season(spark: SparkSession, data_dir: str) -> DataF
 
 
 def check_keys_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL keys in the four marts, one row per checked column."""
     return ck.keys_not_null(marts(spark, data_dir))
 
 
 def check_dim_keys_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dimension key values that occur more than once."""
     plays = staged_pbp(spark, data_dir)
     return ck.dim_keys_unique({
         "dim_player": dim_player(staged_rosters(spark, data_dir)),
@@ -306,34 +337,41 @@ def check_dim_keys_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_fact_grain_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated grains in both facts."""
     plays = staged_pbp(spark, data_dir)
     return ck.fact_grain_unique({"fct_player_game": fct_player_game(plays),
                                  "fct_team_game": fct_team_game(plays)})
 
 
 def check_fact_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact keys with no row in their dimension, with how many fact rows carry each."""
     return ck.fact_relationships(marts(spark, data_dir))
 
 
 def check_season_type_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged play season types outside REG and POST."""
     return ck.season_type_values(staged_pbp(spark, data_dir))
 
 
 def check_game_type_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged schedule game types outside the regular season and four playoff rounds."""
     return ck.game_type_values(staged_schedules(spark, data_dir))
 
 
 def check_success_rate_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Success rates outside 0 to 1 in both facts, one row per checked column."""
     plays = staged_pbp(spark, data_dir)
     return ck.success_rate_range({"fct_player_game": fct_player_game(plays),
                                   "fct_team_game": fct_team_game(plays)})
 
 
 def check_completions_lte_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Player-games with more completions than pass attempts."""
     return ck.completions_lte_attempts(player_game_fact(spark, data_dir))
 
 
 def check_receptions_lte_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Player-games with more receptions than targets."""
     return ck.receptions_lte_targets(player_game_fact(spark, data_dir))
 
 
@@ -341,6 +379,7 @@ def check_receptions_lte_targets(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All 21 checks of a refresh, one row each with its failure count."""
     return ck.quality_report(marts(spark, data_dir), staged_pbp(spark, data_dir),
                              staged_schedules(spark, data_dir))
 
