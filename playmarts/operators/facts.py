@@ -54,13 +54,15 @@ def _role_rows(stg_pbp: DataFrame) -> DataFrame:
         for i, (id_col, name_col, _) in enumerate(ROLES.values())
     ]
     inputs = sorted({src for _, _, ms in ROLES.values() for _, _, src in ms if src})
+    # Roles without a player are dropped inside the array, before the rows are generated.
+    filled = F.filter(F.array(*role_structs), lambda r: r["player_id"].isNotNull())
     exploded = stg_pbp.where(not_two_point()).select(
         "game_id", "season", "week", "season_type",
         F.col("posteam").alias("team"), F.col("defteam").alias("opponent"),
         *inputs,
-        F.explode(F.array(*role_structs)).alias("r"),
+        F.explode(filled).alias("r"),
     )
-    return exploded.where(F.col("r.player_id").isNotNull()).select(
+    return exploded.select(
         F.col("r.player_id").alias("player_id"), "game_id",
         F.col("r.role").alias("role"), F.col("r.player_name").alias("player_name"),
         *[c for c in exploded.columns if c not in ("game_id", "r")],
