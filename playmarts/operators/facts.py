@@ -76,13 +76,17 @@ def _role_rows(stg_pbp: DataFrame) -> DataFrame:
 # those few partial rows up per key, sorting only them.
 _PLAYER_TEXT = ["player_name", "season_type", "team", "opponent"]
 _PLAY_COLUMNS = sorted({src for _, _, ms in ROLES.values() for _, _, src in ms if src})
+_PLAY_AVERAGED = {src for _, _, ms in ROLES.values() for _, kind, src in ms if kind == "avg"}
 
 
-def _partials(columns: list[str]) -> list:
-    """Per-group sums and non-NULL counts of ``columns``, plus a row count."""
+def _partials(columns: list[str], averaged: set[str]) -> list:
+    """Per-group sums of ``columns``, non-NULL counts of the ``averaged`` ones
+    (a mean is rolled up as total sum over total count), and a row count."""
     out = [F.count(F.lit(1)).alias("_rows")]
     for c in columns:
-        out += [F.sum(c).alias(f"_sum_{c}"), F.count(c).alias(f"_n_{c}")]
+        out.append(F.sum(c).alias(f"_sum_{c}"))
+        if c in averaged:
+            out.append(F.count(c).alias(f"_n_{c}"))
     return out
 
 
@@ -112,7 +116,8 @@ def fct_player_game(stg_pbp: DataFrame, two_phase: bool = True) -> DataFrame:
     """
     if two_phase:
         per_role = _role_rows(stg_pbp).groupBy("player_id", "game_id", "role", *_PLAYER_TEXT).agg(
-            F.max("season").alias("season"), F.max("week").alias("week"), *_partials(_PLAY_COLUMNS))
+            F.max("season").alias("season"), F.max("week").alias("week"),
+            *_partials(_PLAY_COLUMNS, _PLAY_AVERAGED))
     else:
         per_role = _role_rows(stg_pbp)
     aggs = []
@@ -212,7 +217,8 @@ def fct_team_game(stg_pbp: DataFrame, two_phase: bool = True) -> DataFrame:
         F.when(F.col("rush_attempt") == 1, F.col("epa")).alias("_rush_epa"),
     )
     partial = plays.groupBy("team", "game_id", *_TEAM_TEXT).agg(
-        F.max("season").alias("season"), F.max("week").alias("week"), *_partials(_TEAM_COLUMNS))
+        F.max("season").alias("season"), F.max("week").alias("week"),
+        *_partials(_TEAM_COLUMNS, {"epa", "success"}))
 
     def total(c: str):
         return _rolled("sum", c)
