@@ -34,8 +34,11 @@ from playmarts.llm.components import connected_components
 SHINGLE_WORDS = 4
 MAX_BITS = 4
 SHINGLE_SEED = 42
-#: Fingerprints that one shard owns on average, and queries that one task takes at once.
-SHARD_MEMBERS = 8_192
+#: Each level of the tree of shards sends fingerprints near its border to both sides. So there are
+#: few, large shards, a megabyte of fingerprints each, which split further within their task.
+LEAST_DEPTH = 5
+SHARD_MEMBERS = 131_072
+#: Queries that one task takes at once.
 BLOCK_QUERIES = 1 << 20
 #: Fingerprints the tree of shards is fitted on.
 TREE_SAMPLE = 20_000
@@ -147,7 +150,7 @@ def links_within(members: np.ndarray, queries: np.ndarray, max_bits: int, rng=No
 def linked_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """Pairs (a, b) of distinct fingerprints of column ``print`` that connect all links up to ``max_bits``."""
     count = prints.count()
-    depth = max(1, math.ceil(math.log2(max(count, 1) / SHARD_MEMBERS + 1)) + 2)
+    depth = max(LEAST_DEPTH, math.ceil(math.log2(max(count, 1) / SHARD_MEMBERS)))
     sampled = prints.orderBy(F.xxhash64("print")).limit(TREE_SAMPLE).toPandas()["print"]
     tree = shard_tree(np.sort(sampled.to_numpy(np.int64)).view(np.uint64), depth)
     blocks = math.ceil(count / BLOCK_QUERIES)
