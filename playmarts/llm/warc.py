@@ -79,7 +79,7 @@ class Inflated:
     """The bytes of a gzip stream of any number of members, read in pieces."""
 
     def __init__(self, stream):
-        self.stream, self.inflater, self.rest, self.buffer = stream, zlib.decompressobj(GZIP), b"", b""
+        self.stream, self.inflater, self.rest, self.buffer, self.begun = stream, zlib.decompressobj(GZIP), b"", b"", False
 
     def more(self) -> bool:
         """Inflate another piece; False at the end."""
@@ -89,6 +89,7 @@ class Inflated:
                 if not self.inflater.eof and self.begun:
                     raise EOFError("the gzip stream is cut off")
                 return False
+            self.begun = True
             if self.inflater.eof:
                 data = data.lstrip(b"\0")
                 if not data:
@@ -101,10 +102,6 @@ class Inflated:
                 self.buffer += piece
                 return True
 
-    @property
-    def begun(self) -> bool:
-        return self.stream.tell() > 0
-
     def until(self, mark: bytes) -> bytes:
         """Everything up to and with ``mark``; empty at the end of the stream."""
         looked = 0
