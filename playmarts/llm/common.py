@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import shutil
+import tempfile
+from functools import cache
+from pathlib import Path
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +14,18 @@ from pyspark.sql import functions as F
 from playmarts.session import shared_dir
 
 
+@cache
+def _ship(application: str) -> None:
+    top = Path(__file__).parents[2]
+    archive = shutil.make_archive(f"{tempfile.mkdtemp()}/playmarts", "zip", top, "playmarts")
+    SparkSession.active().sparkContext.addPyFile(archive)
+
+
+def ship() -> None:
+    """Give the executors this package, once per application, so that their Python workers can import it."""
+    _ship(SparkSession.active().sparkContext.applicationId)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 

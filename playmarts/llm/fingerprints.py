@@ -21,6 +21,8 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from playmarts.llm.common import ship
+
 MIN_CHUNK, NORMAL_CHUNK, MAX_CHUNK = 8, 24, 256
 #: A hash below the first cuts a chunk of any size, one below the second only a chunk of normal size.
 RARE, COMMON = np.uint32(1 << 25), np.uint32(1 << 28)
@@ -90,6 +92,7 @@ def containment_of(one: str, other: str) -> float:
 
 def fingerprint(text: Column) -> Column:
     """The fingerprints of a text column."""
+    ship()
 
     @F.pandas_udf("string")
     def of(texts: pd.Series) -> pd.Series:
@@ -100,6 +103,7 @@ def fingerprint(text: Column) -> Column:
 
 def containment(one: Column, other: Column) -> Column:
     """How much of the first column's documents the second's contain, from their fingerprints alone."""
+    ship()
 
     @F.pandas_udf("double")
     def of(a: pd.Series, b: pd.Series) -> pd.Series:

@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmarts.llm.common import fold_of, read_table
+from playmarts.llm.common import fold_of, read_table, ship
 
 UNKNOWN = "und"
 GRAMS = (1, 2, 3)
@@ -146,6 +146,7 @@ def fit_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
 def language(text: Column, model: KernelClassifier | None, spark: SparkSession) -> Column:
     """``language`` and ``score`` (0 to 1) of a text column, as a struct."""
+    ship()
     shared = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf("language string, score double")

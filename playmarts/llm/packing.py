@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from playmarts.llm.common import read_table, slices
+from playmarts.llm.common import read_table, ship, slices
 
 SEQUENCE_TOKENS = 4096
 END_ID = 2
@@ -101,6 +101,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
     """
     if longest < 1 or longest & (longest - 1):
         raise ValueError(f"the longest sequence must be a power of two, not {longest}")
+    ship()
     end_mark = np.array([END_ID], "<u4").tobytes()
     wanted = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     names = ["doc_id", "start", "length", "doc_tokens", "ids"]

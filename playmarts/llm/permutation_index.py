@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playmarts.llm.common import read_table, stored
+from playmarts.llm.common import read_table, ship, stored
 
 PIVOTS = 256
 NEAREST_PIVOTS = 128
@@ -100,6 +100,7 @@ def usable_vectors(vectors: DataFrame, id_col: str, vector_col: str) -> DataFram
 def nearest_neighbours(vectors: DataFrame, is_query: str, top: int, id_col: str = "vec_id",
                        vector_col: str = "embedding") -> DataFrame:
     """For each row whose ``id`` meets the SQL condition ``is_query``, its ``top`` nearest other rows."""
+    ship()
     rows = stored(usable_vectors(vectors, id_col, vector_col))
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x))
     count, queries, longest = rows.agg(F.count("*"), F.count_if(F.expr(is_query)), F.max(length)).first()

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmarts.llm.common import fold_of, labelled_sample, read_table
+from playmarts.llm.common import fold_of, labelled_sample, read_table, ship
 
 WIDTH, FILTERS, STEP = 8, 16, 128
 #: The network is trained on so many documents of each class at most, each this many times.
@@ -110,6 +110,7 @@ def train(sample: list[tuple[str, int]], seed: int = 0) -> ByteNetwork | None:
 
 def quality(text: Column, network: ByteNetwork | None, spark: SparkSession) -> Column:
     """The probability, 0 to 1, that a text is good."""
+    ship()
     shared = spark.sparkContext.broadcast(network)
 
     @F.pandas_udf("double")

@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmarts.llm.common import read_table, stored
+from playmarts.llm.common import read_table, ship, stored
 from playmarts.llm.components import connected_components
 
 SHINGLE_WORDS = 4
@@ -72,6 +72,7 @@ def simhash(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
 
 def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
     """The fingerprints of a text column, as signed longs with the same bits."""
+    ship()
 
     @F.pandas_udf("long")
     def of(texts: pd.Series) -> pd.Series:
@@ -149,6 +150,7 @@ def links_within(members: np.ndarray, queries: np.ndarray, max_bits: int, rng=No
 
 def linked_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """Pairs (a, b) of distinct fingerprints of column ``print`` that connect all links up to ``max_bits``."""
+    ship()
     count = prints.count()
     depth = max(LEAST_DEPTH, math.ceil(math.log2(max(count, 1) / SHARD_MEMBERS)))
     sampled = prints.orderBy(F.xxhash64("print")).limit(TREE_SAMPLE).toPandas()["print"]

@@ -25,7 +25,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmarts.llm.common import fold_of, labelled_sample, read_table
+from playmarts.llm.common import fold_of, labelled_sample, read_table, ship
 
 #: The lexicon and the trees are fitted on so many documents of each class at most; a fifth of them calibrates.
 FIT_TEXTS_PER_CLASS = 2_500
@@ -147,6 +147,7 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel | None, text: Column, na
     """``docs`` with a further column: the probability, 0 to 1, that the text is toxic."""
     if model is None:
         return docs.withColumn(name, F.lit(0.0))
+    ship()
     shared = docs.sparkSession.sparkContext.broadcast(model.lexicon)
 
     @F.pandas_udf("array<double>")

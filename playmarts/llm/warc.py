@@ -25,7 +25,7 @@ from pyarrow.json import read_json
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmarts.llm.common import slices, stored
+from playmarts.llm.common import ship, slices, stored
 
 PIECE = 1 << 16
 GZIP = 31
@@ -171,6 +171,7 @@ def normalise(source: str, folder: str) -> tuple[str, str, int, int]:
 
 def normalise_archives(archives: DataFrame, folder: str) -> DataFrame:
     """Rewrite the gzip archives named by column ``path``; one row per new archive with its index file."""
+    ship()
 
     def run(batches):
         for batch in batches:
@@ -183,6 +184,7 @@ def normalise_archives(archives: DataFrame, folder: str) -> DataFrame:
 
 def read_index(archives: DataFrame) -> DataFrame:
     """Where every record of normalised archives lies."""
+    ship()
 
     def run(batches):
         for batch in batches:
@@ -214,6 +216,7 @@ def read_records(entries: DataFrame) -> DataFrame:
     schema = ["record_id", "record_type", "target_uri", "refers_to", "payload_digest", "payload_length", "payload"]
     types = [pa.string()] * 5 + [pa.int64(), pa.binary()]
     batch_of = lambda rows: pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], schema)
+    ship()
 
     def run(batches):
         name, file = None, None
