@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
+import re
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +14,11 @@ from pyspark.sql import types as T
 from playmarts.functions.expressions import current_season
 from playmarts.sources.schemas import FIRST_SEASON, RAW_SCHEMAS
 
+log = logging.getLogger(__name__)
+
 SOURCES = tuple(RAW_SCHEMAS)
+# Without these a source cannot be used at all.
+KEY_COLUMNS = {"pbp": "game_id", "player_stats": "game_id", "rosters": "gsis_id", "schedules": "game_id"}
 
 
 def source_path(data_dir: str, name: str) -> str:
@@ -48,9 +55,41 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.selectExpr(*[_conformed(present, f) for f in schema.fields])
 
 
-def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one raw source as delivered, conformed to its declared schema."""
-    return conform(normalize_names(spark.read.parquet(source_path(data_dir, name))), RAW_SCHEMAS[name])
+def season_folders(spark: SparkSession, path: str) -> dict[int, str]:
+    """The ``season=<year>`` folders of a table, by year; none for a table that isn't split by season."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(folder):
+        return {}
+    found = ((re.fullmatch(r"season=(\d+)", s.getPath().getName()), s) for s in files.listStatus(folder) if s.isDirectory())
+    return {int(m[1]): s.getPath().toString() for m, s in found if m}
+
+
+def _checked(df: DataFrame, name: str) -> DataFrame:
+    """``df`` conformed; missing columns are logged, and a missing key is an error."""
+    df = normalize_names(df)
+    missing = [c for c in RAW_SCHEMAS[name].fieldNames() if c not in df.columns]
+    if KEY_COLUMNS[name] in missing:
+        raise ValueError(f"{name} has no column {KEY_COLUMNS[name]}")
+    if missing:
+        log.warning("%s lacks columns, which are NULL: %s", name, ", ".join(missing))
+    return conform(df, RAW_SCHEMAS[name])
+
+
+def read_source(spark: SparkSession, data_dir: str, name: str, seasons: list[int] | None = None) -> DataFrame:
+    """One raw source, or some seasons of it, conformed to its declared schema.
+
+    A source split into ``season=<year>`` folders is read and cast folder by
+    folder, because a column that is all NULL in one season may be typed as a
+    number there and as text in the next.
+    """
+    path = source_path(data_dir, name)
+    folders = season_folders(spark, path)
+    if not folders:
+        return scan_seasons(_checked(spark.read.parquet(path), name), seasons)
+    parts = [_checked(spark.read.parquet(folder).withColumn("season", F.lit(season)), name)
+             for season, folder in sorted(folders.items()) if seasons is None or season in seasons]
+    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], RAW_SCHEMAS[name])
 
 
 def scan_seasons(df: DataFrame, seasons: list[int] | None) -> DataFrame:

@@ -30,6 +30,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from playmarts.session import shared_dir
+
 COMMIT_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType(), False),
     T.StructField("commit_id", T.StringType(), False),
@@ -53,6 +55,26 @@ def new_id() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
+def materialized(df: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Write ``df`` once as a Parquet table in the shared folder and read it from there.
+
+    For an intermediate result that several branches of one job read: each
+    branch would otherwise prune it differently and recompute it from the raw
+    plays, one full scan per branch. Written as Parquet (rather than an RDD
+    checkpoint) each branch still reads only its columns, and a table split by
+    ``partition_by`` lets season filters, even ones only known at run time,
+    skip folders. It also cuts the lineage: a lost executor never forces a
+    recompute from the raw tables.
+    """
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/playmarts-materialized/{new_id()}"
+    if partition_by:
+        df.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(path)
+    else:
+        df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 class TableStore:
     """Versioned tables under ``root`` (a shared folder every executor can reach).
 
@@ -76,6 +98,8 @@ class TableStore:
     def _counted_write(df: DataFrame, path: str, partition_by: str | None = None) -> int:
         """Write ``df`` to ``path`` and return its row count, observed during the write."""
         seen = Observation()
+        if partition_by:
+            df = df.hint("rebalance", partition_by)
         writer = df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(partition_by)
@@ -90,7 +114,8 @@ class TableStore:
         """
         path = self.version_path(table, new_id())
         if by_season:
-            self._counted_write(df, path, "season")
+            if not self._counted_write(df, path, "season"):
+                return []
             counts = self.spark.read.parquet(path).groupBy("season").count().collect()
             if any(r["season"] is None for r in counts):
                 # Never drop rows silently: a season-split table cannot place them.
@@ -161,9 +186,13 @@ class TableStore:
         entries = self.entries(table)
         return sum(e.rows for e in entries) if entries else 0
 
-    def read(self, table: str, schema: T.StructType, seasons: list[int] | None = None) -> DataFrame:
-        """The table's current rows, optionally only some seasons, in ``schema`` column order."""
-        entries = self.entries(table) or []
+    def read(self, table: str, schema: T.StructType, seasons: list[int] | None = None,
+             entries: list[Entry] | None = None) -> DataFrame:
+        """The table's current rows, optionally only some seasons, in ``schema`` column order.
+
+        ``entries`` reads a version that is written but not committed yet.
+        """
+        entries = (self.entries(table) or []) if entries is None else entries
         if seasons is not None:
             wanted = {int(s) for s in seasons}
             entries = [e for e in entries if e.season is None or e.season in wanted]
