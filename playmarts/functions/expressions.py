@@ -63,7 +63,3 @@ def current_season(as_of: Column) -> Column:
     """Season in progress on ``as_of``: its year from kickoff on, else the year before."""
     year = F.year(as_of)
     return F.when(as_of >= season_kickoff(year), year).otherwise(year - 1)
-
-
-def null_last_desc(c: Column | str) -> Column:
-    return col_or_name(c).desc_nulls_last()

@@ -3,10 +3,10 @@
 Spark SQL has no t distribution and no log-gamma, so these run in Python, but
 only on already-aggregated rows (one per fitted model), never on plays.
 
-The two-sided p-value is the regularised incomplete beta
-``I_z(nu/2, 1/2)`` with ``z = nu / (nu + t^2)``, evaluated by its continued
-fraction (Abramowitz and Stegun 26.5.8, modified Lentz). It is computed
-directly, never as ``1 - cdf``, so very small p-values stay positive.
+The two-sided p-value is the regularised incomplete beta ``I_x(nu/2, 1/2)`` with
+``x = nu / (nu + t^2)``, summed as its hypergeometric series, whose terms are all
+positive. For t of 3 and more it is summed itself, so very small p-values stay
+positive; for smaller t its complement is, which needs few terms.
 """
 
 from __future__ import annotations
@@ -22,55 +22,36 @@ from pyspark import cloudpickle
 # Ship this module's code with the UDFs, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_TINY = 1e-300
-_EPS = 1e-16
-
-
-def _beta_continued_fraction(a: float, b: float, x: float) -> float:
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > _TINY else _TINY)
-    h = d
-    for m in range(1, 10000):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > _TINY else _TINY)
-        c = 1.0 + aa / c
-        c = c if abs(c) > _TINY else _TINY
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > _TINY else _TINY)
-        c = 1.0 + aa / c
-        c = c if abs(c) > _TINY else _TINY
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < _EPS:
-            break
-    return h
-
-
-def regularized_incomplete_beta(a: float, b: float, x: float) -> float:
-    """I_x(a, b) for a, b > 0 and 0 <= x <= 1."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    log_front = (math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
-                 + a * math.log(x) + b * math.log1p(-x))
-    if x < (a + 1.0) / (a + b + 2.0):
-        return math.exp(log_front) * _beta_continued_fraction(a, b, x) / a
-    return 1.0 - math.exp(log_front) * _beta_continued_fraction(b, a, 1.0 - x) / b
+SERIES_FROM_T = 3.0
+
+
+def incomplete_beta(a: float, b: float, x: float, rest: float) -> float:
+    """I_x(a, b) for 0 < x < 1, given ``rest`` = 1 - x:
+
+    x^a (1-x)^b / (a B(a, b)) times the sum over n of (a+b)_n / (a+1)_n x^n.
+    """
+    term = total = 1.0
+    n = 0
+    while term > 1e-17 * total:
+        term *= x * (a + b + n) / (a + 1 + n)
+        total += term
+        n += 1
+    log_beta = math.lgamma(a) + math.lgamma(b) - math.lgamma(a + b)
+    return total / a * math.exp(a * math.log(x) + b * math.log(rest) - log_beta)
 
 
 def t_two_sided_p(t: float, df: float) -> float:
     """P(|T| >= |t|) for Student t with ``df`` degrees of freedom."""
     if t is None or df is None or not (df > 0) or math.isnan(t):
         return float("nan")
-    if math.isinf(t):
+    if t == 0:
+        return 1.0
+    if math.isinf(t) or math.isinf(t * t):
         return 0.0
-    return regularized_incomplete_beta(df / 2.0, 0.5, df / (df + t * t))
+    x, rest = df / (df + t * t), t * t / (df + t * t)
+    if abs(t) >= SERIES_FROM_T:
+        return incomplete_beta(df / 2, 0.5, x, rest)
+    return 1.0 - incomplete_beta(0.5, df / 2, rest, x)
 
 
 def t_quantile(prob: float, df: float) -> float:

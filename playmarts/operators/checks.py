@@ -221,31 +221,23 @@ def quality_report(marts: dict[str, DataFrame], stg_pbp: DataFrame, stg_schedule
     accepted_values, which count violating distinct values. Row-level checks
     of a table share one pass over it.
     """
-    def is_null(c: str) -> Column:
-        return F.col(c).isNull()
+    return _union([fact_checks(marts), season_type_check(stg_pbp), remaining_checks(marts, stg_schedules)])
 
-    def gt(a: str, b: str) -> Column:
-        return F.coalesce(F.col(a) > F.col(b), F.lit(False))
 
-    per_table = {t: [] for t in ["fct_player_game", "fct_team_game", "dim_player", "dim_team"]}
-    for t, c in NOT_NULL_KEYS:
-        per_table[t].append(("not_null", c, is_null(c)))
-    for t, c in SUCCESS_RATES:
-        per_table[t].append(("accepted_range", c, outside_range(c, 0.0, 1.0)))
-    per_table["fct_player_game"] += [
-        ("completions_lte_attempts", "completions,pass_attempts", gt("completions", "pass_attempts")),
-        ("receptions_lte_targets", "receptions,targets", gt("receptions", "targets")),
-    ]
-    rows = [_row_checks(marts[t], t, checks) for t, checks in per_table.items()]
+def season_type_check(stg_pbp: DataFrame) -> DataFrame:
+    """The check that the facts wait for, in report form."""
+    return _distinct_failures(season_type_values(stg_pbp), "stg_pbp", "accepted_values", "season_type")
+
+
+def remaining_checks(marts: dict[str, DataFrame], stg_schedules: DataFrame | None = None) -> DataFrame:
+    """What a report needs beside the fact and season-type checks: the dimensions,
+    the relationships and, if given, the schedules."""
+    rows = [_row_checks(marts[t], t, [("not_null", c, F.col(c).isNull()) for u, c in NOT_NULL_KEYS if u == t])
+            for t in ["dim_player", "dim_team"]]
     rows += [
         _distinct_failures(unique(marts[t], c), t, "unique", c)
         for t, c in [("dim_player", "player_id"), ("dim_team", "team")]
     ]
-    rows += [
-        _distinct_failures(unique_combination(marts[t], [k, "game_id"]), t, "unique_combination",
-                           f"{k},game_id")
-        for t, k in FACT_GRAINS
-    ]
     rows += [
         orphan_values(marts[child], col, marts[parent], field)
         .agg(F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("failures"))
@@ -253,10 +245,8 @@ def quality_report(marts: dict[str, DataFrame], stg_pbp: DataFrame, stg_schedule
                 F.lit(col).alias("column_name"), "failures", (F.col("failures") == 0).alias("passed"))
         for child, col, parent, field in RELATIONSHIPS
     ]
-    rows += [
-        _distinct_failures(season_type_values(stg_pbp), "stg_pbp", "accepted_values", "season_type"),
-        _distinct_failures(game_type_values(stg_schedules), "stg_schedules", "accepted_values", "game_type"),
-    ]
+    if stg_schedules is not None:
+        rows.append(_distinct_failures(game_type_values(stg_schedules), "stg_schedules", "accepted_values", "game_type"))
     return _union(rows)
 
 

@@ -152,7 +152,6 @@ def _skew_z(skew: Column, n: Column) -> Column:
     w2 = F.lit(-1.0) + F.sqrt(2 * (beta2 - 1))
     delta = 1 / F.sqrt(0.5 * F.log(w2))
     alpha = F.sqrt(2 / (w2 - 1))
-    y = F.when(y == 0, F.lit(1.0)).otherwise(y)
     return delta * F.log(y / alpha + F.sqrt((y / alpha) * (y / alpha) + 1))
 
 

@@ -20,38 +20,18 @@ from pyspark.sql import functions as F
 from playmarts.operators import checks as ck
 from playmarts.operators import regression as reg
 from playmarts.operators.dims import dim_player, dim_team
-from playmarts.operators.facts import fct_player_game, fct_team_game
+from playmarts.operators.facts import fct_player_game, fct_team_game, scrimmage_plays
 from playmarts.operators.lines import game_lines
 from playmarts.operators.staging import stg_pbp as stage_pbp
 from playmarts.operators.staging import stg_player_stats as stage_player_stats
 from playmarts.operators.staging import stg_rosters as stage_rosters
 from playmarts.operators.staging import stg_schedules as stage_schedules
 from playmarts.plans import analyses as an
-from playmarts.session import shared_dir
 from playmarts.sources.raw import latest_gameday, read_source, season_window
 from playmarts.sources.schemas import FIRST_SEASON, PLAYER_STATS_SHOWN_COLUMNS
-from playmarts.sources.store import new_id
+from playmarts.sources.store import materialized
 
 
-def materialized(df: DataFrame, partition_by: str | None = None) -> DataFrame:
-    """Write ``df`` once as a Parquet table in the shared folder and read it from there.
-
-    For an intermediate result that several branches of one job read: each
-    branch would otherwise prune it differently and recompute it from the raw
-    plays, one full scan per branch. Written as Parquet (rather than an RDD
-    checkpoint) each branch still reads only its columns, and a table split by
-    ``partition_by`` lets season filters, even ones only known at run time,
-    skip folders. It also cuts the lineage: a lost executor never forces a
-    recompute from the raw tables.
-    """
-    spark = df.sparkSession
-    path = f"{shared_dir(spark)}/playmarts-materialized/{new_id()}"
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
-    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
-
 # --- staged sources and marts --------------------------------------------------------------------
 
 
@@ -92,6 +72,21 @@ def marts(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     }
 
 
+def published_marts(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The four marts as the warehouse at ``root`` has them."""
+    from playmarts.plans.refresh import MARTS, open_store, read_table
+    store = open_store(spark, root)
+    return {name: read_table(store, name) for name in MARTS}
+
+
+def register_mart_views(spark: SparkSession, root: str) -> list[str]:
+    """Expose the published marts of a warehouse as temporary views for SQL users."""
+    found = published_marts(spark, root)
+    for name, df in found.items():
+        df.createOrReplaceTempView(name)
+    return list(found)
+
+
 def register_staging_views(spark: SparkSession, data_dir: str) -> list[str]:
     """Expose the four staged sources as temporary views for SQL users.
 
@@ -171,16 +166,40 @@ def receiving_game_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- analyses --------------------------------------------------------------------------------------
 
 
-def _facts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The player fact (lazy: the passer analyses read it once, through one
-    aggregate) and the team fact, materialized: it gives both the newest season
-    and the team game counts."""
+def season_plays(spark: SparkSession, data_dir: str, season: int | None) -> tuple[DataFrame, int | None]:
+    """Staged plays of all games played in ``season``, and the season (default: the newest with a scrimmage play).
+
+    The facts' season comes out of their aggregates, so a filter on it would not
+    reach the plays. Here two narrow scans find the games of the season and the
+    seasons their plays are filed under, and only those are read in full.
+    """
     plays = staged_pbp(spark, data_dir)
-    return fct_player_game(plays), materialized(fct_team_game(plays), "season")
+    if season is None:
+        season = scrimmage_plays(plays).agg(F.max("season")).first()[0]
+    games = plays.where(F.col("season") == F.lit(season)).select("game_id").distinct()
+    filed = plays.select("season", "game_id").join(games, "game_id", "left_semi").select("season").distinct()
+    read = stage_pbp(read_source(spark, data_dir, "pbp", sorted(r[0] for r in filed.collect())))
+    return read.join(games, "game_id", "left_semi").select(*read.columns), season
 
 
-def _team_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialized(team_game_fact(spark, data_dir), "season")
+def season_facts(spark: SparkSession, data_dir: str, season: int | None,
+                 root: str | None = None) -> tuple[DataFrame, DataFrame, int | None]:
+    """Both facts for an analysis of one season, and the season.
+
+    With ``root`` they are the ones published in that warehouse, whose season
+    folders are skipped; without, they are built from the season's plays.
+    """
+    if root is not None:
+        return *published_facts(spark, root), season
+    plays, season = season_plays(spark, data_dir, season)
+    return fct_player_game(plays), fct_team_game(plays), season
+
+
+def published_facts(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """The player-game and team-game facts as the warehouse at ``root`` has them."""
+    from playmarts.plans.refresh import open_store, read_table
+    store = open_store(spark, root)
+    return read_table(store, "fct_player_game"), read_table(store, "fct_team_game")
 
 
 def season_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,10 +207,11 @@ def season_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return an.season_list(team_game_fact(spark, data_dir))
 
 
-def team_epa_rankings(spark: SparkSession, data_dir: str, season: int | None = None) -> DataFrame:
+def team_epa_rankings(spark: SparkSession, data_dir: str, season: int | None = None,
+                      root: str | None = None) -> DataFrame:
     """Teams of one regular season (default: the newest) ranked by EPA per play, weighted
     by plays, with success rate and games played."""
-    ftg = team_game_fact(spark, data_dir) if season is not None else _team_fact(spark, data_dir)
+    _, ftg, season = season_facts(spark, data_dir, season, root)
     return an.team_epa_rankings(ftg, season)
 
 
@@ -200,39 +220,45 @@ def team_epa_rankings_all_seasons(spark: SparkSession, data_dir: str) -> DataFra
     return an.team_epa_rankings_all_seasons(team_game_fact(spark, data_dir))
 
 
-def team_defense_rankings(spark: SparkSession, data_dir: str, season: int | None = None) -> DataFrame:
+def team_defense_rankings(spark: SparkSession, data_dir: str, season: int | None = None,
+                          root: str | None = None) -> DataFrame:
     """Defences of one regular season ranked by EPA per play allowed, lowest first."""
-    ftg = team_game_fact(spark, data_dir) if season is not None else _team_fact(spark, data_dir)
+    _, ftg, season = season_facts(spark, data_dir, season, root)
     return an.team_defense_rankings(ftg, season)
 
 
-def team_game_counts(spark: SparkSession, data_dir: str, season: int | None = None) -> DataFrame:
+def team_game_counts(spark: SparkSession, data_dir: str, season: int | None = None,
+                     root: str | None = None) -> DataFrame:
     """Regular-season games per team in one season: the denominator of the passer bar."""
-    ftg = team_game_fact(spark, data_dir) if season is not None else _team_fact(spark, data_dir)
+    _, ftg, season = season_facts(spark, data_dir, season, root)
     return an.team_game_counts(ftg, season)
 
 
-def passer_primary_team(spark: SparkSession, data_dir: str, season: int | None = None) -> DataFrame:
+def passer_primary_team(spark: SparkSession, data_dir: str, season: int | None = None,
+                        root: str | None = None) -> DataFrame:
     """The team each player threw the most official attempts for in one season."""
-    fpg, ftg = _facts(spark, data_dir)
+    fpg, ftg, season = season_facts(spark, data_dir, season, root)
     return an.passer_primary_team(fpg, season, ftg)
 
 
-def passer_season_totals(spark: SparkSession, data_dir: str, season: int | None = None) -> DataFrame:
+def passer_season_totals(spark: SparkSession, data_dir: str, season: int | None = None,
+                         root: str | None = None) -> DataFrame:
     """Season passing totals and rates per passer id, across all the passer's teams."""
-    fpg, ftg = _facts(spark, data_dir)
+    fpg, ftg, season = season_facts(spark, data_dir, season, root)
     return an.passer_season_totals(fpg, season, ftg)
 
 
-def passer_weekly_trend(spark: SparkSession, data_dir: str, season: int | None = None) -> DataFrame:
+def passer_weekly_trend(spark: SparkSession, data_dir: str, season: int | None = None,
+                        root: str | None = None) -> DataFrame:
     """Each passer's season to date, week by week, in one regular season."""
-    fpg, ftg = _facts(spark, data_dir)
+    fpg, ftg, season = season_facts(spark, data_dir, season, root)
     return an.passer_weekly_trend(fpg, season, ftg)
 
 
-def qb_efficiency(spark: SparkSession, data_dir: str, season: int | None = None) -> DataFrame:
+def qb_efficiency(spark: SparkSession, data_dir: str, season: int | None = None,
+                  root: str | None = None) -> DataFrame:
     """Qualified passers of one regular season ranked by EPA per dropback."""
-    fpg, ftg = _facts(spark, data_dir)
+    fpg, ftg, season = season_facts(spark, data_dir, season, root)
     return an.qb_efficiency(fpg, ftg, season)
 
 
@@ -243,16 +269,18 @@ def qb_efficiency_all_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
     return an.qb_efficiency_all_seasons(fct_player_game(plays), fct_team_game(plays))
 
 
-def qb_qualifier_bounds(spark: SparkSession, data_dir: str, season: int | None = None) -> DataFrame:
+def qb_qualifier_bounds(spark: SparkSession, data_dir: str, season: int | None = None,
+                        root: str | None = None) -> DataFrame:
     """The passer bar of one season as a game range and a display label."""
-    fpg, ftg = _facts(spark, data_dir)
+    fpg, ftg, season = season_facts(spark, data_dir, season, root)
     return an.qb_qualifier_bounds(an.qb_efficiency(fpg, ftg, season))
 
 
-def rankings_display(spark: SparkSession, data_dir: str, season: int | None = None) -> DataFrame:
+def rankings_display(spark: SparkSession, data_dir: str, season: int | None = None,
+                     root: str | None = None) -> DataFrame:
     """The team and passer tables of one season as a dashboard shows them: ranked on
     unrounded values, then rounded half to even."""
-    fpg, ftg = _facts(spark, data_dir)
+    fpg, ftg, season = season_facts(spark, data_dir, season, root)
     return an.rankings_display(an.team_epa_rankings(ftg, season), an.qb_efficiency(fpg, ftg, season))
 
 
@@ -266,43 +294,44 @@ def regression_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return an.regression_sample(early_late_splits(spark, data_dir))
 
 
-def _pooled_fit(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _pooled_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reg.ols_fit(regression_sample(spark, data_dir), "early_epa", "late_epa")
+
+
+def _fitted_points(spark: SparkSession, data_dir: str) -> DataFrame:
     # The sample (one row per team-season) feeds the fit and the residuals:
     # materialize it so the plays are scanned once.
     sample = materialized(regression_sample(spark, data_dir))
-    return sample, reg.ols_fit(sample, "early_epa", "late_epa")
+    return reg.with_fitted(sample, reg.ols_fit(sample, "early_epa", "late_epa"), "early_epa", "late_epa")
 
 
 def early_late_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late-season EPA per play on early-season EPA per play, pooled over seasons."""
-    _, fit = _pooled_fit(spark, data_dir)
+    fit = _pooled_fit(spark, data_dir)
     return reg.coefficient_table(fit, "early_epa")
 
 
 def regression_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sampled team-season with its fitted late-season EPA and residual."""
-    sample, fit = _pooled_fit(spark, data_dir)
-    return reg.with_fitted(sample, fit, "early_epa", "late_epa").select(
+    return _fitted_points(spark, data_dir).select(
         "team", "season", "early_epa", "late_epa", "fitted", "residual")
 
 
 def regression_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole-model statistics of the early-versus-late fit."""
-    _, fit = _pooled_fit(spark, data_dir)
+    fit = _pooled_fit(spark, data_dir)
     return reg.summary_from_fit(fit)
 
 
 def regression_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Residual skew, kurtosis, Jarque-Bera, omnibus and Durbin-Watson of the fit."""
-    sample, fit = _pooled_fit(spark, data_dir)
-    points = reg.with_fitted(sample, fit, "early_epa", "late_epa")
-    return reg.residual_diagnostics(points, ["season", "team"])
+    return reg.residual_diagnostics(_fitted_points(spark, data_dir), ["season", "team"])
 
 
 def regression_headline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Slope, R² and the slope's p-value of the fit as display text."""
     from playmarts.functions.display import fixed_text, scientific_text
-    _, fit = _pooled_fit(spark, data_dir)
+    fit = _pooled_fit(spark, data_dir)
     return fit.select(
         fixed_text(F.col("slope"), F.lit(3)).alias("slope_text"),
         fixed_text(F.col("r_squared"), F.lit(3)).alias("r_squared_text"),
@@ -367,20 +396,20 @@ def check_success_rate_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_completions_lte_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Player-games with more completions than pass attempts."""
-    return ck.completions_lte_attempts(player_game_fact(spark, data_dir))
+    return ck.completions_lte_attempts(game_lines(staged_pbp(spark, data_dir), "passing"))
 
 
 def check_receptions_lte_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Player-games with more receptions than targets."""
-    return ck.receptions_lte_targets(player_game_fact(spark, data_dir))
-
+    return ck.receptions_lte_targets(game_lines(staged_pbp(spark, data_dir), "receiving"))
 
 
+def quality_report(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """All 21 checks of a refresh, one row each with its failure count.
 
-
-def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All 21 checks of a refresh, one row each with its failure count."""
-    return ck.quality_report(marts(spark, data_dir), staged_pbp(spark, data_dir),
+    With ``root`` the marts are checked as that warehouse has them, without building any.
+    """
+    return ck.quality_report(published_marts(spark, root) if root else marts(spark, data_dir), staged_pbp(spark, data_dir),
                              staged_schedules(spark, data_dir))
 
 
@@ -403,7 +432,7 @@ def official_stats_reconciliation(spark: SparkSession, data_dir: str) -> DataFra
     Both sides are keyed by (player_id, game_id), so this is one shuffle join
     of the fact's passers with the box scores.
     """
-    fpg = player_game_fact(spark, data_dir).where(F.col("pass_attempts").isNotNull())
+    fpg = game_lines(staged_pbp(spark, data_dir), "passing").where(F.col("pass_attempts").isNotNull())
     official = stage_player_stats(read_source(spark, data_dir, "player_stats")).select(
         "player_id", "game_id",
         F.col("attempts").alias("official_attempts"),

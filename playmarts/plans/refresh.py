@@ -22,8 +22,9 @@ import datetime as dt
 import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,13 +38,13 @@ from playmarts.operators.facts import (
 )
 from playmarts.operators.staging import stg_pbp, stg_rosters, stg_schedules
 from playmarts.session import shared_dir
-from playmarts.sources.raw import conform, normalize_names, scan_seasons, seasons_through, source_path
+from playmarts.sources.raw import read_source, season_folders, seasons_through, source_path
 from playmarts.sources.schemas import (
     PLAYER_STATS_SHOWN_COLUMNS,
     RAW_SCHEMAS,
     STAGED_PBP_COLUMNS,
 )
-from playmarts.sources.store import Entry, TableStore, new_id
+from playmarts.sources.store import Entry, TableStore, materialized, new_id
 
 log = logging.getLogger(__name__)
 
@@ -51,6 +52,7 @@ RAW_TABLES = ["pbp", "player_stats", "rosters", "schedules"]
 # Independent loads and mart writes are submitted from this many threads at once,
 # so small jobs overlap instead of queueing; Spark shares the executors among them.
 BUILD_THREADS = 4
+STATUS = "table_name string, rows bigint, published boolean, run_ok boolean"
 MARTS = ["fct_player_game", "fct_team_game", "dim_player", "dim_team"]
 
 
@@ -100,7 +102,7 @@ def read_table(store: TableStore, table: str, seasons: list[int] | None = None)
 def default_seasons(spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None) -> list[int]:
     """2014 through the season current on ``as_of`` (default: the latest scheduled gameday)."""
     if as_of is None:
-        latest = (spark.read.parquet(source_path(data_dir, "schedules"))
+        latest = (read_source(spark, data_dir, "schedules")
                   .agg(F.max(F.col("gameday").try_cast("date")).alias("d")).first()["d"])
         if latest is None:
             return []
@@ -110,45 +112,23 @@ def default_seasons(spark: SparkSession, data_dir: str, as_of: dt.date | str | N
     return seasons_through(as_of)
 
 
-def _source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return conform(normalize_names(spark.read.parquet(source_path(data_dir, name))), RAW_SCHEMAS[name])
-
-
-def _season_batch(spark: SparkSession, data_dir: str, name: str, season: int,
-                  whole: DataFrame) -> DataFrame:
-    """One season of a source, conformed on its own.
-
-    A source laid out by season (``<name>.parquet/season=<year>/``) is read one
-    folder at a time, so each season's files get their own inferred schema and
-    are cast to the declaration before they meet another season: a column that
-    is all NULL (and typed as a number) in one season never clashes with its
-    text in the next. A single-table source is filtered to the season instead.
-    """
-    folder = f"{source_path(data_dir, name)}/season={int(season)}"
-    try:
-        batch = spark.read.parquet(folder)
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-        return whole.where(F.col("season") == F.lit(int(season)))
-    return conform(normalize_names(batch).withColumn("season", F.lit(int(season))), RAW_SCHEMAS[name])
-
-
 def load_plays(store: TableStore, data_dir: str, seasons: list[int], commit: bool = True) -> list[Entry]:
     """Load raw plays one season at a time into a new version, then commit them all.
 
     The commit replaces the whole table, so seasons outside ``seasons`` and any
     earlier partial load disappear together; a stop before the commit leaves
-    the previous table in place.
+    the previous table in place. A source that isn't split by season is split
+    once, so that it isn't read anew for every season.
     """
     spark = store.spark
-    whole = _source(spark, data_dir, "pbp")
+    whole = read_source(spark, data_dir, "pbp", seasons)
+    if len(seasons) > 1 and not season_folders(spark, source_path(data_dir, "pbp")):
+        whole = materialized(whole, "season")
     version = new_id()
     entries = []
     total = 0
     for season in seasons:
-        batch = _season_batch(spark, data_dir, "pbp", season, whole)
-        entry = store.write_season("pbp", batch, season, version)
+        entry = store.write_season("pbp", whole.where(F.col("season") == season), season, version)
         total += entry.rows
         log.info("pbp %s: %d rows, running total %d", season, entry.rows, total)
         if entry.rows:
@@ -162,8 +142,7 @@ def load_plays(store: TableStore, data_dir: str, seasons: list[int], commit: boo
 def load_whole(store: TableStore, data_dir: str, name: str, seasons: list[int],
                commit: bool = True) -> list[Entry]:
     """Load one non-play source for ``seasons`` and replace its raw table whole."""
-    batch = scan_seasons(_source(store.spark, data_dir, name), seasons)
-    entries = store.write(name, batch, by_season=False)
+    entries = store.write(name, read_source(store.spark, data_dir, name, seasons), by_season=False)
     log.info("%s: %d rows written", name, sum(e.rows for e in entries))
     if commit:
         store.commit(name, entries)
@@ -207,19 +186,13 @@ def load_raw_schedules(spark: SparkSession, data_dir: str, seasons: list[int] |
     return read_table(load_raw(spark, data_dir, "schedules", seasons, as_of, root), "schedules")
 
 
-def load_counts(stored_pbp: DataFrame) -> DataFrame:
-    """Plays per season with a running total, from the stored table."""
-    per_season = stored_pbp.groupBy("season").agg(F.count(F.lit(1)).alias("rows"))
-    # One row per season: a handful of rows, so one unpartitioned window is cheap.
-    running = Window.orderBy("season").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return per_season.select("season", "rows", F.sum("rows").over(running).alias("running_total"))
-
-
 def pbp_load_counts(spark: SparkSession, data_dir: str, seasons: list[int] | None = None,
                     as_of: dt.date | str | None = None, root: str | None = None) -> DataFrame:
-    """Load raw plays and report rows per season with a running total."""
-    store = load_raw(spark, data_dir, "pbp", seasons, as_of, root)
-    return load_counts(read_table(store, "pbp"))
+    """Load raw plays and report rows per season with a running total, as the commit has them."""
+    entries = sorted(load_raw(spark, data_dir, "pbp", seasons, as_of, root).entries("pbp") or [], key=lambda e: e.season)
+    totals = accumulate(e.rows for e in entries)
+    return spark.createDataFrame([(e.season, e.rows, n) for e, n in zip(entries, totals)],
+                                 "season int, rows bigint, running_total bigint")
 
 
 # --- building and publishing marts ------------------------------------------------------------
@@ -243,26 +216,27 @@ def _written(store: TableStore, table: str, df: DataFrame, by_season: bool) -> t
     return entries, store.spark.read.schema(schema).parquet(entries[0].path).select(*df.columns)
 
 
-def publish_marts(store: TableStore, plays: DataFrame, rosters: DataFrame) -> tuple[list[Published], bool]:
+def _all_pass(report: DataFrame) -> bool:
+    return report.where(~F.col("passed")).limit(1).count() == 0
+
+
+def publish_marts(store: TableStore, plays: DataFrame, rosters: DataFrame,
+                  schedules: DataFrame | None = None) -> tuple[list[Published], bool]:
     """Build, check and publish the four marts from staged plays and rosters.
 
     Gates: a bad play ``season_type`` publishes neither fact nor ``dim_team``;
     ``dim_team`` also needs both facts to pass their own checks; ``dim_player``
-    has no input check. Relationship checks run last and only fail the run.
-    Returns what was published and whether every check passed.
+    has no input check. The checks on dimensions, relationships and (if given)
+    schedules run last, over whatever is published then, and only fail the run.
+    Every check runs once. Returns what was published and whether all passed.
     """
-    status: list[Published] = []
-    ok = True
-
     with ThreadPoolExecutor(BUILD_THREADS) as pool:
         player_dim = pool.submit(_written, store, "dim_player", dim_player(rosters), False)
-        staging = pool.submit(lambda: ck.season_type_values(plays).limit(1).count() == 0)
+        staging = pool.submit(_all_pass, ck.season_type_check(plays))
         dp_entries, _ = player_dim.result()
         staging_ok = staging.result()
     store.commit("dim_player", dp_entries)
-    status.append(Published("dim_player", True))
 
-    ok &= staging_ok
     facts_ok = False
     if staging_ok:
         with ThreadPoolExecutor(BUILD_THREADS) as pool:
@@ -270,22 +244,14 @@ def publish_marts(store: TableStore, plays: DataFrame, rosters: DataFrame) -> tu
             team_fact = pool.submit(_written, store, "fct_team_game", fct_team_game(plays), True)
             (fpg_entries, fpg), (ftg_entries, ftg) = player_fact.result(), team_fact.result()
         store.commit_many({"fct_player_game": fpg_entries, "fct_team_game": ftg_entries})
-        status += [Published("fct_player_game", True), Published("fct_team_game", True)]
-        report = ck.fact_checks({"fct_player_game": fpg, "fct_team_game": ftg})
-        facts_ok = report.where(~F.col("passed")).limit(1).count() == 0
-        ok &= facts_ok
-    else:
-        status += [Published("fct_player_game", False), Published("fct_team_game", False)]
-
+        facts_ok = _all_pass(ck.fact_checks({"fct_player_game": fpg, "fct_team_game": ftg}))
     if facts_ok:
         dt_entries, _ = _written(store, "dim_team", dim_team(fpg, ftg), by_season=False)
         store.commit("dim_team", dt_entries)
-    status.append(Published("dim_team", facts_ok))
 
-    # Relationship checks over whatever is published now; they only fail the run.
-    current = {t: read_table(store, t) for t in MARTS}
-    ok &= ck.fact_relationships(current).limit(1).count() == 0
-    return status, ok
+    rest_ok = _all_pass(ck.remaining_checks({t: read_table(store, t) for t in MARTS}, schedules))
+    published = {"dim_player": True, "fct_player_game": staging_ok, "fct_team_game": staging_ok, "dim_team": facts_ok}
+    return [Published(t, p) for t, p in published.items()], staging_ok and facts_ok and rest_ok
 
 
 def _status_frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
@@ -298,8 +264,8 @@ def gated_publish_marts(spark: SparkSession, data_dir: str, root: str | None = N
     One row per mart: whether this run published it and its stored row count.
     """
     store = open_store(spark, root)
-    plays = stg_pbp(_source(spark, data_dir, "pbp"))
-    rosters = stg_rosters(_source(spark, data_dir, "rosters"))
+    plays = stg_pbp(read_source(spark, data_dir, "pbp"))
+    rosters = stg_rosters(read_source(spark, data_dir, "rosters"))
     status, ok = publish_marts(store, plays, rosters)
     if not ok:
         log.error("checks failed; unpublished marts keep their last version: %s",
@@ -318,7 +284,11 @@ def refresh_warehouse(spark: SparkSession, data_dir: str, as_of: dt.date | str |
     publishes no mart.
     """
     store = open_store(spark, root)
-    seasons = default_seasons(spark, data_dir, as_of)
+    try:
+        seasons = default_seasons(spark, data_dir, as_of)
+    except Exception:
+        log.exception("no seasons to load: the schedules can't be read")
+        return _status_frame(spark, [(t, store.rows(t), False, False) for t in RAW_TABLES + MARTS], STATUS)
     loaded: dict[str, bool] = {}
     written: dict[str, list[Entry]] = {}
 
@@ -347,24 +317,21 @@ def refresh_warehouse(spark: SparkSession, data_dir: str, as_of: dt.date | str |
     if load_ok:
         plays = stg_pbp(read_table(store, "pbp"))
         rosters = stg_rosters(read_table(store, "rosters"))
-        status, _ = publish_marts(store, plays, rosters)
+        status, checks_ok = publish_marts(store, plays, rosters, stg_schedules(read_table(store, "schedules")))
         published = {s.table: s.published for s in status}
-        marts = {t: read_table(store, t) for t in MARTS}
-        report = ck.quality_report(marts, plays, stg_schedules(read_table(store, "schedules")))
-        checks_ok = report.where(~F.col("passed")).limit(1).count() == 0
     run_ok = load_ok and checks_ok
     if not run_ok:
         log.error("refresh failed: loads %s, checks passed %s", loaded, checks_ok)
     rows = [(t, store.rows(t), loaded[t], run_ok) for t in RAW_TABLES]
     rows += [(t, store.rows(t), published[t], run_ok) for t in MARTS]
-    return _status_frame(spark, rows, "table_name string, rows bigint, published boolean, run_ok boolean")
+    return _status_frame(spark, rows, STATUS)
 
 
 # --- building single marts -----------------------------------------------------------------------
 
 def _stored_facts(store: TableStore, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Build both facts from the raw plays, write them partitioned by season, commit, read back."""
-    plays = stg_pbp(_source(store.spark, data_dir, "pbp"))
+    plays = stg_pbp(read_source(store.spark, data_dir, "pbp"))
     entries = {t: store.write(t, build(plays), by_season=True)
                for t, build in [("fct_player_game", fct_player_game), ("fct_team_game", fct_team_game)]}
     store.commit_many(entries)
@@ -374,7 +341,7 @@ def _stored_facts(store: TableStore, data_dir: str) -> tuple[DataFrame, DataFram
 def build_fct_player_game(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Rebuild the player-game fact whole, store it partitioned by season, return the stored rows."""
     store = open_store(spark, root)
-    plays = stg_pbp(_source(spark, data_dir, "pbp"))
+    plays = stg_pbp(read_source(spark, data_dir, "pbp"))
     store.commit("fct_player_game", store.write("fct_player_game", fct_player_game(plays), by_season=True))
     return read_table(store, "fct_player_game")
 
@@ -382,7 +349,7 @@ def build_fct_player_game(spark: SparkSession, data_dir: str, root: str | None =
 def build_fct_team_game(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Rebuild the team-game fact whole, store it partitioned by season, return the stored rows."""
     store = open_store(spark, root)
-    plays = stg_pbp(_source(spark, data_dir, "pbp"))
+    plays = stg_pbp(read_source(spark, data_dir, "pbp"))
     store.commit("fct_team_game", store.write("fct_team_game", fct_team_game(plays), by_season=True))
     return read_table(store, "fct_team_game")
 
@@ -390,7 +357,7 @@ def build_fct_team_game(spark: SparkSession, data_dir: str, root: str | None = N
 def build_dim_player(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Rebuild the player dimension whole, store it, return the stored rows."""
     store = open_store(spark, root)
-    rosters = stg_rosters(_source(spark, data_dir, "rosters"))
+    rosters = stg_rosters(read_source(spark, data_dir, "rosters"))
     store.commit("dim_player", store.write("dim_player", dim_player(rosters), by_season=False))
     return read_table(store, "dim_player")
 
@@ -405,43 +372,47 @@ def build_dim_team(spark: SparkSession, data_dir: str, root: str | None = None)
 
 # --- replacing chosen seasons --------------------------------------------------------------------
 
+FACTS = {"fct_player_game": fct_player_game, "fct_team_game": fct_team_game}
+
+
 def refresh_seasons(spark: SparkSession, data_dir: str, seasons: list[int] | None = None,
                     root: str | None = None) -> DataFrame:
     """Reload chosen seasons of plays and replace only those seasons in raw plays and both facts.
 
     ``seasons`` defaults to the newest season in the source plays. A warehouse
-    without raw plays is loaded in full first. The facts of the chosen seasons
+    without raw plays is loaded in full instead. The facts of the chosen seasons
     are rebuilt from every stored play of the games that touch those seasons,
-    so they equal a full build; other seasons keep their files. Returns the
-    stored team-game rows of the chosen seasons.
+    so they equal a full build; other seasons keep their files. A season that
+    the source no longer has disappears. The three tables change in one commit,
+    so a refresh that stops can simply run again. Returns the stored team-game
+    rows of the chosen seasons.
     """
     store = open_store(spark, root)
-    source = _source(spark, data_dir, "pbp")
+    source = read_source(spark, data_dir, "pbp")
     if seasons is None:
         newest = source.agg(F.max("season")).first()[0]
-        seasons = [] if newest is None else [int(newest)]
+        seasons = [] if newest is None else [newest]
     seasons = [int(s) for s in seasons]
     if not store.exists("pbp"):
-        all_seasons = sorted(r[0] for r in source.select("season").distinct().collect() if r[0] is not None)
-        load_plays(store, data_dir, all_seasons)
-        plays = stg_pbp(read_table(store, "pbp"))
-        for table, build in [("fct_player_game", fct_player_game), ("fct_team_game", fct_team_game)]:
-            store.commit(table, store.write(table, build(plays), by_season=True))
+        every = sorted(r[0] for r in source.select("season").distinct().collect() if r[0] is not None)
+        raw = load_plays(store, data_dir, every, commit=False)
+        plays = stg_pbp(store.read("pbp", RAW_SCHEMAS["pbp"], entries=raw))
+        store.commit_many({"pbp": raw} | {t: store.write(t, build(plays), by_season=True) for t, build in FACTS.items()})
+        return read_table(store, "fct_team_game", seasons)
 
     # Raw plays: new files for the chosen seasons, old files for the rest.
-    version = new_id()
-    kept = [e for e in store.entries("pbp") or [] if e.season not in seasons]
-    fresh = [store.write_season("pbp", source.where(F.col("season") == s), s, version) for s in seasons]
-    store.commit("pbp", kept + [e for e in fresh if e.rows])
-
-    # Facts: every stored play of the games that have a play in a chosen season.
-    plays = stg_pbp(read_table(store, "pbp"))
-    touched = read_table(store, "pbp", seasons).select("game_id").distinct()
-    game_plays = plays.join(touched, "game_id", "left_semi")
-    for table, build in [("fct_player_game", fct_player_game), ("fct_team_game", fct_team_game)]:
-        rebuilt = build(game_plays).where(F.col("season").isin(seasons))
-        kept = [e for e in store.entries(table) or [] if e.season not in seasons]
-        store.commit(table, kept + store.write(table, rebuilt, by_season=True))
+    kept = {t: [e for e in store.entries(t) or [] if e.season not in seasons] for t in ["pbp", *FACTS]}
+    raw = kept["pbp"] + load_plays(store, data_dir, seasons, commit=False)
+
+    def stored(which: list[int] | None = None) -> DataFrame:
+        return store.read("pbp", RAW_SCHEMAS["pbp"], which, raw)
+
+    # Facts: the games that have a play in a chosen season, and the seasons where their plays lie.
+    games = stored(seasons).select("game_id").distinct()
+    touched = stored().select("season", "game_id").join(games, "game_id", "left_semi").select("season").distinct()
+    plays = stg_pbp(stored([r[0] for r in touched.collect()])).join(games, "game_id", "left_semi")
+    fresh = {t: store.write(t, build(plays).where(F.col("season").isin(seasons)), by_season=True) for t, build in FACTS.items()}
+    store.commit_many({"pbp": raw} | {t: kept[t] + fresh[t] for t in FACTS})
     return read_table(store, "fct_team_game", seasons)
 
 

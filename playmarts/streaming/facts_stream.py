@@ -34,6 +34,7 @@ from playmarts.sources.raw import conform
 from playmarts.sources.schemas import RAW_PBP
 from playmarts.sources.store import new_id
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 FACTS = {
     "fct_team_game": (fct_team_game, ["team", "game_id"], FCT_TEAM_GAME_COLUMNS),
     "fct_player_game": (fct_player_game, ["player_id", "game_id"], FCT_PLAYER_GAME_COLUMNS),
@@ -69,6 +70,8 @@ def run_fact_stream(spark: SparkSession, fact: str, landing_dir: str, table_dir:
     """
     build, _, _ = FACTS[fact]
     plays = stg_pbp(play_stream(spark, landing_dir, file_glob, max_files_per_trigger))
+    # The state holds a row of sums per fact row for good: keep it on disk, not in the heap.
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     query = (
         build(plays, two_phase=False).writeStream
         .outputMode("update")
@@ -129,7 +132,8 @@ def compact_fact(spark: SparkSession, fact: str, table_dir: str) -> int | None:
 
 def _stream_job(spark: SparkSession, data_dir: str, fact: str, table_dir: str | None) -> DataFrame:
     table_dir = table_dir or f"{shared_dir(spark)}/playmarts-stream-{fact}-{new_id()}"
-    run_fact_stream(spark, fact, data_dir, table_dir, file_glob="pbp.parquet")
+    # A path with a wildcard is listed whether it is one file or a folder of them.
+    run_fact_stream(spark, fact, f"{data_dir.rstrip('/')}/pbp.parque[t]", table_dir)
     return current_fact(spark, fact, table_dir)
 
 
