@@ -108,8 +108,8 @@ def fct_player_game(stg_pbp: DataFrame, two_phase: bool = True) -> DataFrame:
     Rather than three aggregates joined by two full outer joins (three scans
     and five shuffles), each play is exploded into one row per role and
     aggregated by player, game and role; the roles are then merged with
-    conditional aggregates. Context columns come from the first role the
-    player filled in that game, in the order passing, rushing, receiving.
+    conditional aggregates. Each context column comes from the first role that
+    has a value for it in that game, in the order passing, rushing, receiving.
 
     ``two_phase=False`` does it in one aggregation over the role rows, the
     form a streaming query needs (it allows one stateful aggregate).
@@ -123,7 +123,6 @@ def fct_player_game(stg_pbp: DataFrame, two_phase: bool = True) -> DataFrame:
     aggs = []
     for i, (role, (_, _, measures)) in enumerate(ROLES.items()):
         in_role = F.col("role") == i
-        aggs.append(F.max(F.when(in_role, F.lit(True))).alias(f"_has_{role}"))
         aggs += [F.max(F.when(in_role, F.col(c))).alias(f"_{role}_{c}") for c in CONTEXT]
         if two_phase:
             aggs += [_rolled(kind, src, in_role).alias(name) for name, kind, src in measures]
@@ -133,9 +132,7 @@ def fct_player_game(stg_pbp: DataFrame, two_phase: bool = True) -> DataFrame:
     merged = per_role.groupBy("player_id", "game_id").agg(*aggs)
 
     def first_role(c: str):
-        return (F.when(F.col("_has_passing"), F.col(f"_passing_{c}"))
-                .when(F.col("_has_rushing"), F.col(f"_rushing_{c}"))
-                .otherwise(F.col(f"_receiving_{c}")).alias(c))
+        return F.coalesce(*[f"_{role}_{c}" for role in ROLES]).alias(c)
 
     return merged.select(
         "player_id", "game_id", *[first_role(c) for c in CONTEXT],
@@ -170,9 +167,7 @@ def fct_player_game_by_joins(stg_pbp: DataFrame) -> DataFrame:
         "full")
 
     def first_role(c: str):
-        return (F.when(F.col("passing_player_id").isNotNull(), F.col(f"passing_{c}"))
-                .when(F.col("rushing_player_id").isNotNull(), F.col(f"rushing_{c}"))
-                .otherwise(F.col(f"receiving_{c}")).alias(c))
+        return F.coalesce(*[f"{role}_{c}" for role in ROLES]).alias(c)
 
     return merged.select(
         F.coalesce("passing_player_id", "rushing_player_id", "receiving_player_id").alias("player_id"),
@@ -286,8 +281,7 @@ with passing as ({PASSING_GAME_LINES_SQL}),
 rushing as ({RUSHING_GAME_LINES_SQL}),
 receiving as ({RECEIVING_GAME_LINES_SQL}),
 merged as (
-    select passing.player_id as p_id, rushing.player_id as r_id,
-           coalesce(passing.player_id, rushing.player_id) as pr_player_id,
+    select coalesce(passing.player_id, rushing.player_id) as pr_player_id,
            coalesce(passing.game_id, rushing.game_id) as pr_game_id,
            passing, rushing
     from passing full outer join rushing
@@ -297,8 +291,7 @@ select
     coalesce(m.pr_player_id, receiving.player_id) as player_id,
     coalesce(m.pr_game_id, receiving.game_id) as game_id,
     {", ".join(
-        f"case when m.p_id is not null then m.passing.{c} when m.r_id is not null "
-        f"then m.rushing.{c} else receiving.{c} end as {c}" for c in CONTEXT)},
+        f"coalesce(m.passing.{c}, m.rushing.{c}, receiving.{c}) as {c}" for c in CONTEXT)},
     {", ".join(f"m.passing.{name} as {name}" for name, _, _ in PASSING_MEASURES)},
     {", ".join(f"m.rushing.{name} as {name}" for name, _, _ in RUSHING_MEASURES)},
     {", ".join(f"receiving.{name} as {name}" for name, _, _ in RECEIVING_MEASURES)}

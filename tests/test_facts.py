@@ -102,9 +102,9 @@ def test_player_game(one_game):
     assert rb["team"] == "BBB" and rb["opponent"] == "AAA" and qb["player_name"] == "qb"
 
 
-def test_context_comes_from_first_role_present(spark):
-    """A passing line with no offence recorded keeps that NULL team even when the
-    same player's rushing line has one: context follows the first role present."""
+def test_context_comes_from_the_first_role_that_has_it(spark):
+    """A passing line with no offence recorded leaves the team to the same player's
+    rushing line; the name still comes from the passing line."""
     rows = [
         play(1, None, "pass", passer="P1", epa=0.5),
         play(2, "AAA", "run", rusher="P1", epa=0.1),
@@ -112,7 +112,7 @@ def test_context_comes_from_first_role_present(spark):
         play(4, "AAA", "pass", passer=None, receiver="P2", epa=0.3),
     ]
     out = {r["player_id"]: r for r in fct_player_game(stg_pbp(raw(spark, "pbp", rows))).collect()}
-    assert out["P1"]["team"] is None
+    assert out["P1"]["team"] == "AAA"
     assert out["P1"]["player_name"] == "p1"
     assert out["P2"]["team"] == "AAA"
 
