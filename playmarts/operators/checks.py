@@ -13,6 +13,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmarts.sources.schemas import STAGED_PBP_COLUMNS
+
 # Accepted season types of staged plays.
 SEASON_TYPES = ["REG", "POST"]
 # Accepted game types of staged schedules: regular season and the four playoff rounds.
@@ -163,6 +165,18 @@ def game_type_values(stg_schedules: DataFrame) -> DataFrame:
     return accepted_values(stg_schedules, "game_type", GAME_TYPES)
 
 
+def play_repeats(stg_pbp: DataFrame) -> DataFrame:
+    """Plays on more than one row: how many rows, how many different ones, and the range of their EPA.
+
+    Repeats are found in the two key columns; only their rows are then read whole and compared.
+    """
+    play = ["game_id", "play_id"]
+    repeated = stg_pbp.groupBy(*play).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1).select(*play)
+    versions = stg_pbp.join(repeated, play, "left_semi").groupBy(*stg_pbp.columns).agg(F.count(F.lit(1)).alias("copies"))
+    return versions.groupBy(*play).agg(F.sum("copies").alias("copies"), F.count(F.lit(1)).alias("versions"),
+                                       F.min("epa").alias("epa_low"), F.max("epa").alias("epa_high"))
+
+
 REPORT_COLUMNS = ["table_name", "check_name", "column_name", "failures", "passed"]
 
 
@@ -296,6 +310,11 @@ CHECK_GAME_TYPE_VALUES_SQL = """
 select game_type as value, count(*) as n from schedules
 where game_type is not null and game_type not in ('REG', 'WC', 'DIV', 'CON', 'SB') group by game_type"""
 
+CHECK_PLAY_REPEATS_SQL = f"""
+with versions as (select {', '.join(STAGED_PBP_COLUMNS)}, count(*) as copies from pbp group by all)
+select game_id, play_id, sum(copies)::bigint as copies, count(*) as versions, min(epa) as epa_low, max(epa) as epa_high
+from versions group by game_id, play_id having sum(copies) > 1"""
+
 CHECK_SUCCESS_RATE_RANGE_SQL = _with_marts("x as (select 1)\n" + _union_sql([
     f"select '{t}' as table_name, '{c}' as column_name, "
     f"count(*) filter (where {c} < 0 or {c} > 1) as failures, "

@@ -22,11 +22,13 @@ from playmarts.operators import regression as reg
 from playmarts.operators.dims import dim_player, dim_team
 from playmarts.operators.facts import fct_player_game, fct_team_game, scrimmage_plays
 from playmarts.operators.lines import game_lines
+from playmarts.operators.ratings import PENALTY, opponent_adjusted
 from playmarts.operators.staging import stg_pbp as stage_pbp
 from playmarts.operators.staging import stg_player_stats as stage_player_stats
 from playmarts.operators.staging import stg_rosters as stage_rosters
 from playmarts.operators.staging import stg_schedules as stage_schedules
 from playmarts.plans import analyses as an
+from playmarts.plans import season_tables as st
 from playmarts.sources.raw import latest_gameday, read_source, season_window
 from playmarts.sources.schemas import FIRST_SEASON, PLAYER_STATS_SHOWN_COLUMNS
 from playmarts.sources.store import materialized
@@ -298,11 +300,13 @@ def _pooled_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return reg.ols_fit(regression_sample(spark, data_dir), "early_epa", "late_epa")
 
 
-def _fitted_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def fitted_points(sample: DataFrame) -> DataFrame:
+    """Each team-season of a regression sample with its fitted late-season EPA and residual."""
     # The sample (one row per team-season) feeds the fit and the residuals:
     # materialize it so the plays are scanned once.
-    sample = materialized(regression_sample(spark, data_dir))
-    return reg.with_fitted(sample, reg.ols_fit(sample, "early_epa", "late_epa"), "early_epa", "late_epa")
+    sample = materialized(sample)
+    points = reg.with_fitted(sample, reg.ols_fit(sample, "early_epa", "late_epa"), "early_epa", "late_epa")
+    return points.select("team", "season", "early_epa", "late_epa", "fitted", "residual")
 
 
 def early_late_regression(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -313,8 +317,7 @@ def early_late_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regression_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sampled team-season with its fitted late-season EPA and residual."""
-    return _fitted_points(spark, data_dir).select(
-        "team", "season", "early_epa", "late_epa", "fitted", "residual")
+    return fitted_points(regression_sample(spark, data_dir))
 
 
 def regression_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -325,7 +328,7 @@ def regression_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regression_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Residual skew, kurtosis, Jarque-Bera, omnibus and Durbin-Watson of the fit."""
-    return reg.residual_diagnostics(_fitted_points(spark, data_dir), ["season", "team"])
+    return reg.residual_diagnostics(fitted_points(regression_sample(spark, data_dir)), ["season", "team"])
 
 
 def regression_headline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -348,9 +351,47 @@ def early_late_regression_by_season(spark: SparkSession, data_dir: str) -> DataF
         "slope_std_err", "slope_p_value")
 
 
+# --- tables of every season ---------------------------------------------------------------------------
+
+
+def season_load_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per season, whether the plays of every played game have arrived."""
+    return st.season_load_coverage(staged_pbp(spark, data_dir), staged_schedules(spark, data_dir))
+
+
+def season_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every regular season's standings, with EPA per play gained and allowed."""
+    return st.season_standings(staged_schedules(spark, data_dir), team_game_fact(spark, data_dir))
+
+
+def player_season_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regular-season totals of every passer, rusher and receiver, with full name and position."""
+    return st.player_season_lines(player_game_fact(spark, data_dir), player_dimension(spark, data_dir))
+
+
+def down_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """EPA, success and first downs per play by team and down, every regular season."""
+    return st.down_efficiency(staged_pbp(spark, data_dir))
+
+
+def opponent_adjusted_epa(spark: SparkSession, data_dir: str, penalty: float = PENALTY) -> DataFrame:
+    """Every team's offence and defence per regular season, net of the opponents it faced."""
+    return opponent_adjusted(an.regular_season(team_game_fact(spark, data_dir), "all"), penalty)
+
+
+def late_season_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's late-season EPA per play as projected from its early season and from earlier seasons."""
+    return st.late_season_projection(materialized(early_late_splits(spark, data_dir)))
+
+
 # --- checks -----------------------------------------------------------------------------------------
 
 
+def check_play_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays that were delivered more than once: plain repeats have one version, corrections more."""
+    return ck.play_repeats(staged_pbp(spark, data_dir))
+
+
 def check_keys_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """NULL keys in the four marts, one row per checked column."""
     return ck.keys_not_null(marts(spark, data_dir))

@@ -5,10 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+import numpy as np
 import pandas as pd
 
 
 def _norm(v):
+    if isinstance(v, (list, np.ndarray)):
+        return tuple(v)
     if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float) and math.isnan(v):
