@@ -6,10 +6,15 @@ then position) are removed, as the union of the lines they cover. A removed line
 always survives in an earlier place: each occurrence removed points to an earlier
 one, and the earliest is kept.
 
-Lines end at a line feed. Documents of fewer than three lines have no window and
-stay as they are; so do NULL texts. A document may lose all its lines and then
-has an empty text. Rows with the same id and the same text count as one document
-and are treated alike. All work is DataFrame operations.
+A line begins at a line feed. Long ones are wrapped: a further line begins after
+every clause of 20 characters or more, whatever stands before it, so a passage is
+found in the middle of any paragraph. Only its first and last clause stay there
+when they run on into other text.
+
+Documents of fewer than three lines have no window and stay as they are; so do NULL
+texts. A document may lose all its lines and then has an empty text. Rows with the
+same id and the same text count as one document and are treated alike. All work is
+DataFrame operations.
 """
 
 from __future__ import annotations
@@ -17,29 +22,44 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmarts.llm.common import read_table, stored
+from playmarts.llm.common import read_table
+from playmarts.sources.store import materialized
 
 WINDOW_LINES = 3
+#: Before a line feed, or before the space after a clause long enough.
+LINE_BEGIN = r"(?=\n)|(?= )(?<=[,.;:!?])(?<=[^,.;:!?\n]{20}.)"
 
 
-def _lines(text: Column) -> Column:
-    return F.split(text, "\n", -1)
+def lines_of(text: Column) -> Column:
+    """The lines of a text, each with the line feed or space before it; the first gets a line feed."""
+    return F.split(F.concat(F.lit("\n"), text), LINE_BEGIN, -1)
+
+
+def line_hashes(text: Column) -> Column:
+    """Two hashes of each line, 96 bits together, without what stands before the line."""
+    def both(line: Column) -> Column:
+        words = F.substring(line, 2, 2**31 - 1)
+        return F.struct(F.xxhash64(words).alias("h"), F.hash(words).alias("g"))
+
+    return F.transform(lines_of(text), both)
 
 
 def window_hashes(lines: Column) -> Column:
-    """The 96-bit hashes of all windows of an array of lines, in order."""
+    """The 96-bit hashes of all windows of an array of hashed lines, in order."""
     last = F.size(lines) - WINDOW_LINES
-    parts = lambda i: [F.get(lines, i + k) for k in range(WINDOW_LINES)]
-    return F.when(last >= 0, F.transform(
-        F.sequence(F.lit(0), F.greatest(last, F.lit(0))),
-        lambda i: F.struct(F.xxhash64(*parts(i)).alias("h"), F.hash(*parts(i)).alias("g"))))
+
+    def window(i: Column) -> Column:
+        parts = [F.get(lines, i + k) for k in range(WINDOW_LINES)]
+        return F.struct(F.xxhash64(*[p["h"] for p in parts]).alias("h"), F.hash(*[p["g"] for p in parts]).alias("g"))
+
+    return F.when(last >= 0, F.transform(F.sequence(F.lit(0), F.greatest(last, F.lit(0))), window))
 
 
 def later_windows(docs: DataFrame) -> DataFrame:
     """``id``, ``text_key`` and the sorted positions ``at`` of all windows that occur earlier too."""
-    keyed = docs.select("id", F.xxhash64("text").alias("text_key"), _lines(F.col("text")).alias("lines"))
-    windows = stored(keyed.select("id", "text_key", F.posexplode(window_hashes(F.col("lines"))).alias("pos", "w"))
-                     .select("id", "text_key", "pos", "w.h", "w.g"))
+    keyed = docs.select("id", F.xxhash64("text").alias("text_key"), line_hashes(F.col("text")).alias("lines"))
+    windows = materialized(keyed.select("id", "text_key", F.posexplode(window_hashes(F.col("lines"))).alias("pos", "w"))
+                           .select("id", "text_key", "pos", "w.h", "w.g"))
     place = F.struct("id", "text_key", "pos")
     repeated = (windows.groupBy("h", "g").agg(F.min(place).alias("first"), F.max(place).alias("last"))
                 .where("first <> last").select("h", "g", "first"))
@@ -55,26 +75,27 @@ def without_windows(lines: Column, at: Column) -> Column:
     """
     begins = F.concat(at, F.array(F.size(lines)))
     ends = F.concat(F.array(F.lit(0)), F.transform(at, lambda p: p + WINDOW_LINES))
-    stretch = lambda e, i: F.slice(lines, e + 1, F.greatest(F.get(begins, i) - e, F.lit(0)))
+
+    def stretch(end: Column, i: Column) -> Column:
+        return F.slice(lines, end + 1, F.greatest(F.get(begins, i) - end, F.lit(0)))
+
     return F.flatten(F.transform(ends, stretch))
 
 
 def remove_repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with ``text_col`` cleaned; all other columns and rows stay."""
-    cut = later_windows(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))).alias("cut")
-    d = docs.alias("d")
-    text, lines = F.col(f"d.{text_col}"), _lines(F.col(f"d.{text_col}"))
-    joined = d.join(cut, F.col(f"d.{id_col}").eqNullSafe(F.col("cut.id"))
-                    & (F.xxhash64(text) == F.col("cut.text_key")), "left")
-    clean = F.when(F.col("cut.at").isNull(), text).otherwise(F.array_join(without_windows(lines, F.col("cut.at")), "\n"))
-    return joined.select(*[clean.alias(c) if c == text_col else F.col(f"d.`{c}`") for c in docs.columns])
+    cut = later_windows(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(id_col).alias("row_id"), F.col(text_col).alias("row_text"))
+    # The lines are a column of their own, so that they are made once and not for every stretch that stays.
+    found = (rows.join(cut, F.col("row_id").eqNullSafe(F.col("id")) & (F.xxhash64("row_text") == F.col("text_key")), "left")
+             .select("row", "row_text", "at", F.when(F.col("at").isNotNull(), lines_of(F.col("row_text"))).alias("lines")))
+    left = F.substring(F.array_join(without_windows(F.col("lines"), F.col("at")), ""), 2, 2**31 - 1)
+    clean = F.when(F.col("at").isNull(), F.col("row_text")).otherwise(left)
+    return found.select(*[clean.alias(c) if c == text_col else F.col("row").getField(c).alias(c) for c in docs.columns])
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's id, its text without repeated passages, and how many lines it lost."""
-    docs = read_table(spark, data_dir, "documents")
-    before = docs.select("doc_id", "text", F.size(_lines(F.col("text"))).alias("lines"))
-    left = F.when(F.col("text") == "", 0).otherwise(F.size(_lines(F.col("text"))))
-    return (remove_repeated_windows(before)
-            .select("doc_id", "text", F.when(F.col("text").isNull(), 0)
-                    .otherwise(F.col("lines") - left).alias("lines_removed")))
+    """Every document's id, its text without repeated passages, and how many characters it lost."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", F.length("text").alias("n_chars"))
+    return remove_repeated_windows(docs).select(
+        "doc_id", "text", F.coalesce(F.col("n_chars") - F.length("text"), F.lit(0)).alias("chars_removed"))

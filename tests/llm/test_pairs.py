@@ -100,6 +100,16 @@ def test_repeated_windows_are_removed_as_by_brute_force(spark):
     assert {r["doc_id"]: r["text"] for r in found.collect()} == slow_dedup(docs)
 
 
+def test_passages_are_found_within_paragraphs(spark):
+    passage = [f"clause number {i} of the passage that others quote{',.'[i % 2]}" for i in range(6)]
+    docs = [(1, "Some words before " + " ".join(passage) + " and some after. Yes. No.\nAnother line."),
+            (2, "Quite another begin\n" + " ".join(passage) + "\nand another end, with more to say. Yes. No."),
+            (3, "A text of its own, with nothing that stands elsewhere in it. Yes. No.\nAnother line.")]
+    found = {r["doc_id"]: r["text"] for r in remove_repeated_windows(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert found[1] == docs[0][1] and found[3] == docs[2][1]
+    assert found[2] == f"Quite another begin\n{passage[0]}\nand another end, with more to say. Yes. No."
+
+
 def test_line_removal_of_odd_rows(spark):
     rows = [(1, None, None, None), (2, "", "en", 0.0), (None, "p\nq\nr", None, None), (3, "p\nq\nr\ns", None, 1.0), (3, "p\nq\nr\ns", None, 1.0)]
     docs = spark.createDataFrame(rows, DOCS).selectExpr("*", "1 as pos", "2 as at")
