@@ -61,8 +61,8 @@ def later_windows(docs: DataFrame) -> DataFrame:
     windows = materialized(keyed.select("id", "text_key", F.posexplode(window_hashes(F.col("lines"))).alias("pos", "w"))
                            .select("id", "text_key", "pos", "w.h", "w.g"))
     place = F.struct("id", "text_key", "pos")
-    repeated = (windows.groupBy("h", "g").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-                .where("first <> last").select("h", "g", "first"))
+    repeated = (windows.groupBy("h", "g").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
+                .where("n > 1").select("h", "g", "first"))
     return (windows.join(repeated, ["h", "g"]).where(place > F.col("first"))
             .groupBy("id", "text_key").agg(F.sort_array(F.collect_set("pos")).alias("at")))
 
@@ -85,12 +85,13 @@ def without_windows(lines: Column, at: Column) -> Column:
 def remove_repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with ``text_col`` cleaned; all other columns and rows stay."""
     cut = later_windows(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")))
-    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(id_col).alias("row_id"), F.col(text_col).alias("row_text"))
+    d, text = docs.alias("d"), F.col(f"d.`{text_col}`")
     # The lines are a column of their own, so that they are made once and not for every stretch that stays.
-    found = (rows.join(cut, F.col("row_id").eqNullSafe(F.col("id")) & (F.xxhash64("row_text") == F.col("text_key")), "left")
-             .select("row", "row_text", "at", F.when(F.col("at").isNotNull(), lines_of(F.col("row_text"))).alias("lines")))
+    found = (d.join(cut.alias("cut"), F.col(f"d.`{id_col}`").eqNullSafe(F.col("cut.id"))
+                    & (F.xxhash64(text) == F.col("cut.text_key")), "left")
+             .select(F.struct("d.*").alias("row"), "cut.at", F.when(F.col("cut.at").isNotNull(), lines_of(text)).alias("lines")))
     left = F.substring(F.array_join(without_windows(F.col("lines"), F.col("at")), ""), 2, 2**31 - 1)
-    clean = F.when(F.col("at").isNull(), F.col("row_text")).otherwise(left)
+    clean = F.when(F.col("at").isNull(), F.col("row").getField(text_col)).otherwise(left)
     return found.select(*[clean.alias(c) if c == text_col else F.col("row").getField(c).alias(c) for c in docs.columns])
 
 
