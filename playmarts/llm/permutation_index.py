@@ -125,8 +125,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: str, top: int, id_col: str
                 found.append((np.full(len(near), i), near, scores))
         return pa.table([np.concatenate(c) for c in zip(*found)], ["query_id", "vec_id", "score"])
 
-    place = lambda n, salt: F.pmod(F.xxhash64(F.lit(salt), "id"), F.lit(n))
-    spread = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
+    place = lambda n, salt: F.pmod(F.xxhash64(F.lit(salt), "id"), F.lit(n))
+    spread = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
     held = rows.select("id", "vector", F.lit(False).alias("asked"), place(shards, 1).alias("shard"), spread(blocks).alias("block"))
     asked = rows.where(is_query).select("id", "vector", F.lit(True).alias("asked"), spread(shards).alias("shard"),
                                         place(blocks, 2).alias("block"))

@@ -58,7 +58,7 @@ def with_revisits(pages: DataFrame, id_col: str, payload: Column) -> DataFrame:
 def record_text(record_id: Column, target_uri: Column, refers_to: Column, payload: Column, length: Column,
                 digest: Column) -> Column:
     """A WARC record as text: a response with its payload, or a revisit without when ``refers_to`` is given."""
-    line = lambda name, value: F.coalesce(F.concat(F.lit(f"{name}: "), value, F.lit("\r\n")), F.lit(""))
+    line = lambda name, value: F.coalesce(F.concat(F.lit(f"{name}: "), value, F.lit("\r\n")), F.lit(""))
     revisit = refers_to.isNotNull()
     block = F.when(revisit, F.lit(HTTP)).otherwise(F.concat(F.lit(HTTP), payload))
     return F.concat(
@@ -204,7 +204,7 @@ def parsed(record: bytes) -> tuple:
     header, _, rest = record.partition(b"\r\n\r\n")
     fields = fields_of(header)
     block = rest[: int(fields["content-length"])]
-    plain = lambda name: (fields.get(name) or "").strip("<>") or None
+    plain = lambda name: (fields.get(name) or "").strip("<>") or None
     payload = block.partition(b"\r\n\r\n")[2] if fields.get("content-type", "").startswith("application/http") else block
     digest, length = fields.get("warc-payload-digest"), fields.get("x-payload-length")
     return (plain("warc-record-id"), fields.get("warc-type"), fields.get("warc-target-uri"), plain("warc-refers-to"),
@@ -215,7 +215,7 @@ def read_records(entries: DataFrame) -> DataFrame:
     """The records at ``archive``, ``offset`` and ``length``, each read by itself."""
     schema = ["record_id", "record_type", "target_uri", "refers_to", "payload_digest", "payload_length", "payload"]
     types = [pa.string()] * 5 + [pa.int64(), pa.binary()]
-    batch_of = lambda rows: pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], schema)
+    batch_of = lambda rows: pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], schema)
     ship()
 
     def run(batches):

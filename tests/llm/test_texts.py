@@ -139,7 +139,7 @@ def test_archives_round_trip(spark):
     html = ["<p>é</p>" * 30, "<p>é</p>" * 30, None, "", "short", "short", "WARC/1.1\r\n\r\nnot a header" * 9, os.urandom(300_000).hex()]
     pages = spark.createDataFrame([(i, f"http://a.example/{i} x", h) for i, h in enumerate(html)], "page_id long, url string, html string")
     known = warc.with_revisits(pages, "page_id", F.col("html")).orderBy("page_id")
-    name = lambda c: F.concat(F.lit("urn:p:"), F.col(c).cast("string"))
+    name = lambda c: F.concat(F.lit("urn:p:"), F.col(c).cast("string"))
     texts = known.select(warc.record_text(name("page_id"), F.col("url"), name("refers_to"), F.col("payload"), F.col("payload_length"),
                                           F.col("payload_digest")).alias("r")).collect()
     folder = tempfile.mkdtemp()
