@@ -11,7 +11,7 @@ from frames import assert_same_rows
 from playmarts.operators.facts import fct_player_game, fct_player_game_by_joins, fct_team_game
 from playmarts.operators.staging import stg_pbp
 
-maybe = lambda s: st.one_of(st.none(), s)
+maybe = lambda s: st.one_of(st.none(), s)
 
 play = st.fixed_dictionaries({
     "game_id": st.sampled_from(["G1", "G2"]),
