@@ -196,12 +196,21 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 
 def keep_one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """``docs`` without near duplicates: of each group the row with the smallest ``doc_id`` stays, once."""
-    groups = near_duplicate_groups(docs, shingle_words=shingle_words, max_bits=max_bits)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    # A table whose ids are all NULL has one nameless group; the null-safe join keeps a row of it.
-    d, k = docs.alias("d"), kept.alias("k")
-    return d.join(k, F.col("d.doc_id").eqNullSafe(F.col("k.doc_id")), "left_semi").dropDuplicates(["doc_id"])
+    """``docs`` without near duplicates: of each group the row with the smallest ``doc_id`` stays, once.
+
+    Rows are told apart by id and text together, so different texts under a NULL or
+    repeated id are documents of their own. A row without an id only stays where its
+    whole group has none.
+    """
+    # Hashes skip NULLs; the text's own one parts an id without a text from a text without an id.
+    keyed = docs.withColumns({"_row_h": F.xxhash64("doc_id", "text"), "_row_g": F.hash("text")})
+    place = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "_row_h", "_row_g")
+    prints = stored(keyed.select(fingerprint(F.col("text"), shingle_words).alias("print"), place.alias("place"))
+                    .groupBy("print").agg(F.min("place").alias("least")))
+    roots = connected_components(linked_fingerprints(prints, max_bits))
+    kept = (prints.join(roots, prints.print == roots.node, "left").groupBy(F.coalesce("root", "print").alias("root"))
+            .agg(F.min("least").alias("least")).select("least._row_h", "least._row_g"))
+    return keyed.dropDuplicates(["_row_h", "_row_g"]).join(kept, ["_row_h", "_row_g"], "left_semi").select(*docs.columns)
 
 
 def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,6 +72,14 @@ def test_groups_of_odd_rows(spark):
     assert near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_different_texts_under_a_missing_or_repeated_id_all_stay(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(300)) for name in ("oak", "elm", "ash", "fir", "yew")]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (None, texts[2] + " more"), (6, texts[2]),
+            (7, texts[3]), (7, texts[4]), (2, texts[4] + " more")]
+    kept = keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {tuple(r) for r in kept.collect()} == {rows[i] for i in (0, 1, 4, 5, 7)} and kept.count() == 5
+
+
 def test_components_of_a_long_path_and_a_hub(spark):
     edges = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(1000, 1300)] + [(2000, 7), (5, 5)]
     found = {r["node"]: r["root"] for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
