@@ -7,9 +7,11 @@ always survives in an earlier place: each occurrence removed points to an earlie
 one, and the earliest is kept.
 
 A line begins at a line feed. Long ones are wrapped: a further line begins after
-every clause of 20 characters or more, whatever stands before it, so a passage is
-found in the middle of any paragraph. Only its first and last clause stay there
-when they run on into other text.
+every clause of 20 characters or more, and in long clauses or rows of short ones
+after words that end in certain letters, 20 characters or more from any other
+begin. Only the text close by decides, so a passage of 50 words has its own lines
+in the middle of any paragraph, whatever its punctuation. Only its first and last
+line stay there when they run on into other text.
 
 Documents of fewer than three lines have no window and stay as they are; so do NULL
 texts. A document may lose all its lines and then has an empty text. Rows with the
@@ -26,8 +28,15 @@ from playmarts.llm.common import read_table
 from playmarts.sources.store import materialized
 
 WINDOW_LINES = 3
-#: Before a line feed, or before the space after a clause long enough.
-LINE_BEGIN = r"(?=\n)|(?= )(?<=[,.;:!?])(?<=[^,.;:!?\n]{20}.)"
+#: The end of a clause long enough.
+CLAUSE_END = r"(?<=[^,.;:!?\n]{20}[,.;:!?])"
+#: Letters that end about every fifth word: Latin, Cyrillic, Greek, Hebrew, Arabic, Devanagari and Hangul.
+WORD_END = r"[eE0\u0430\u0435\u03B1\u03B9\u05D4\u0629\u0646\u0947\uB294\uC744\uC5D0]"
+#: Such a word's end, with no line feed, clause end or other such word in the 20 characters before it, nor a line's begin in those after.
+WORD_BREAK = (rf"(?<={WORD_END})(?= [^\n]{{20}})(?<=[^\n]{{20}})(?<!{WORD_END} .{{0,19}})"
+              rf"(?<!{CLAUSE_END} .{{0,19}})(?! .{{0,19}}{CLAUSE_END} )")
+#: Before a line feed, or before the space after a long clause or a chosen word.
+LINE_BEGIN = rf"(?=\n)|(?= )(?:{CLAUSE_END}|{WORD_BREAK})"
 
 
 def lines_of(text: Column) -> Column:

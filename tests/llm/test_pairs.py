@@ -118,6 +118,19 @@ def test_passages_are_found_within_paragraphs(spark):
     assert found[2] == f"Quite another begin\n{passage[0]}\nand another end, with more to say. Yes. No."
 
 
+@pytest.mark.parametrize("stop_every", [0, 3])
+def test_passages_are_found_whatever_their_punctuation(spark, stop_every):
+    words = ("stone river of market old house walk north green table with a long road and some people at home "
+             "where grey birds sing about rain until night falls on the hills beyond our small village church "
+             "as children run back from school to eat warm bread near an open fire").split()
+    passage = " ".join(w + "." * (stop_every > 0 and i % stop_every == 0) for i, w in enumerate(words))
+    docs = [(1, f"First comes this {passage} and then that"), (2, f"Another begin {passage} but quite another end")]
+    found = {r["doc_id"]: r["text"] for r in remove_repeated_windows(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert found[1] == docs[0][1]
+    assert found[2].startswith("Another begin stone") and found[2].endswith("but quite another end")
+    assert len(found[2]) < len(docs[1][1]) / 2
+
+
 def test_line_removal_of_odd_rows(spark):
     rows = [(1, None, None, None), (2, "", "en", 0.0), (None, "p\nq\nr", None, None), (3, "p\nq\nr\ns", None, 1.0), (3, "p\nq\nr\ns", None, 1.0)]
     docs = spark.createDataFrame(rows, DOCS).selectExpr("*", "1 as pos", "2 as at")
