@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from playmarts.session import shared_dir
 
+HOT_KEYS = 1000
+
 
 @cache
 def _ship(application: str) -> None:
@@ -36,6 +38,18 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def join_hot(rows: DataFrame, found: DataFrame, key: str, count: str) -> DataFrame:
+    """``rows`` joined with ``found`` by ``key``, whose row in ``found`` says in ``count`` how many rows have it.
+
+    A key may hold much of all rows, and a shuffle would bring them to one task. Keys with more than
+    one in ``HOT_KEYS`` of the rows are fewer than that, so they are broadcast and their rows stay where they are.
+    """
+    hot = F.col(count) > (found.agg(F.sum(count)).first()[0] or 0) / HOT_KEYS
+    few = F.broadcast(found.where(hot).drop(count))
+    rest = rows.join(few.select(key), key, "left_anti").join(found.where(~hot).drop(count), key)
+    return rows.join(few, key).unionByName(rest)
+
+
 def fold_of(key: str, folds: int) -> Column:
     """A stable fold number of each row: the CRC-32 of the key's text, modulo ``folds``."""
     return F.crc32(F.col(key).cast("string").cast("binary")) % folds
