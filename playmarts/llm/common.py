@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from playmarts.session import shared_dir
 
 HOT_KEYS = 1000
+BROADCAST_KEYS = 4_000_000
 
 
 @cache
@@ -50,6 +51,15 @@ def join_hot(rows: DataFrame, found: DataFrame, key: str, count: str) -> DataFra
     return rows.join(few, key).unionByName(rest)
 
 
+def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``rows`` whose key is among ``keys``, a stored table of one column of numbers.
+
+    Up to ``BROADCAST_KEYS`` different ones are broadcast, so that wide rows without them aren't shuffled.
+    """
+    keys = keys.distinct()
+    return rows.join(F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys, keys.columns[0], "left_semi")
+
+
 def fold_of(key: str, folds: int) -> Column:
     """A stable fold number of each row: the CRC-32 of the key's text, modulo ``folds``."""
     return F.crc32(F.col(key).cast("string").cast("binary")) % folds
