@@ -42,7 +42,7 @@ FCT_TEAM_GAME_COLUMNS = [
 ]
 
 
-def _role_rows(stg_pbp: DataFrame) -> DataFrame:
+def role_rows(stg_pbp: DataFrame) -> DataFrame:
     """One row per (play, role) for each role whose player id is set.
 
     The role's id and name become ``player_id`` and ``player_name``; the play's
@@ -115,11 +115,11 @@ def fct_player_game(stg_pbp: DataFrame, two_phase: bool = True) -> DataFrame:
     form a streaming query needs (it allows one stateful aggregate).
     """
     if two_phase:
-        per_role = _role_rows(stg_pbp).groupBy("player_id", "game_id", "role", *_PLAYER_TEXT).agg(
+        per_role = role_rows(stg_pbp).groupBy("player_id", "game_id", "role", *_PLAYER_TEXT).agg(
             F.max("season").alias("season"), F.max("week").alias("week"),
             *_partials(_PLAY_COLUMNS, _PLAY_AVERAGED))
     else:
-        per_role = _role_rows(stg_pbp)
+        per_role = role_rows(stg_pbp)
     aggs = []
     for i, (role, (_, _, measures)) in enumerate(ROLES.items()):
         in_role = F.col("role") == i

@@ -4,7 +4,8 @@ Each job takes a SparkSession and ``data_dir``, the folder holding the raw
 sources as ``pbp.parquet``, ``player_stats.parquet``, ``rosters.parquet`` and
 ``schedules.parquet``, and returns a lazy DataFrame. Marts are derived from
 the raw plays inside the same plan, so Catalyst prunes each scan to the
-columns the job needs and pushes filters to it.
+columns the job needs and pushes filters to it. Jobs over facts also take
+``root``, a warehouse whose published marts they read instead.
 
 Jobs that write (loads, mart builds, refreshes, streams) live in
 ``plans.refresh`` and ``streaming``.
@@ -20,8 +21,12 @@ from pyspark.sql import functions as F
 from playmarts.operators import checks as ck
 from playmarts.operators import regression as reg
 from playmarts.operators.dims import dim_player, dim_team
+from playmarts.operators.dims import player_history as history_of_players
+from playmarts.operators.drives import drive_outcome_values as outcome_values
 from playmarts.operators.facts import fct_player_game, fct_team_game, scrimmage_plays
+from playmarts.operators.forecast import game_forecast as forecast_games
 from playmarts.operators.lines import game_lines
+from playmarts.operators.player_rates import stabilised_player_rates as stabilised_rates
 from playmarts.operators.ratings import PENALTY, opponent_adjusted
 from playmarts.operators.staging import stg_pbp as stage_pbp
 from playmarts.operators.staging import stg_player_stats as stage_player_stats
@@ -29,7 +34,7 @@ from playmarts.operators.staging import stg_rosters as stage_rosters
 from playmarts.operators.staging import stg_schedules as stage_schedules
 from playmarts.plans import analyses as an
 from playmarts.plans import season_tables as st
-from playmarts.sources.raw import latest_gameday, read_source, season_window
+from playmarts.sources.raw import latest_gameday, read_source, season_folders, season_window, source_path
 from playmarts.sources.schemas import FIRST_SEASON, PLAYER_STATS_SHOWN_COLUMNS
 from playmarts.sources.store import materialized
 
@@ -127,19 +132,19 @@ def stg_schedules(spark: SparkSession, data_dir: str) -> DataFrame:
     return staged_schedules(spark, data_dir)
 
 
-def player_game_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The player-game fact over the raw plays (lazy; nothing is written)."""
-    return fct_player_game(staged_pbp(spark, data_dir))
+def player_game_fact(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The player-game fact as the warehouse at ``root`` has it, or over the raw plays (lazy; nothing is written)."""
+    return published_marts(spark, root)["fct_player_game"] if root else fct_player_game(staged_pbp(spark, data_dir))
 
 
-def team_game_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The offensive team-game fact over the raw plays (lazy; nothing is written)."""
-    return fct_team_game(staged_pbp(spark, data_dir))
+def team_game_fact(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The team-game fact as the warehouse at ``root`` has it, or over the raw plays (lazy; nothing is written)."""
+    return published_marts(spark, root)["fct_team_game"] if root else fct_team_game(staged_pbp(spark, data_dir))
 
 
-def player_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The player dimension over the raw rosters (lazy; nothing is written)."""
-    return dim_player(staged_rosters(spark, data_dir))
+def player_dimension(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The player dimension as the warehouse at ``root`` has it, or over the raw rosters (lazy; nothing is written)."""
+    return published_marts(spark, root)["dim_player"] if root else dim_player(staged_rosters(spark, data_dir))
 
 
 def team_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,45 +173,42 @@ def receiving_game_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- analyses --------------------------------------------------------------------------------------
 
 
-def season_plays(spark: SparkSession, data_dir: str, season: int | None) -> tuple[DataFrame, int | None]:
-    """Staged plays of all games played in ``season``, and the season (default: the newest with a scrimmage play).
+def season_plays(spark: SparkSession, data_dir: str, season: int) -> DataFrame:
+    """Staged plays of all games played in ``season``, from a source split by season.
 
     The facts' season comes out of their aggregates, so a filter on it would not
     reach the plays. Here two narrow scans find the games of the season and the
-    seasons their plays are filed under, and only those are read in full.
+    seasons their plays are filed under, and only those folders are read in full.
     """
     plays = staged_pbp(spark, data_dir)
-    if season is None:
-        season = scrimmage_plays(plays).agg(F.max("season")).first()[0]
     games = plays.where(F.col("season") == F.lit(season)).select("game_id").distinct()
     filed = plays.select("season", "game_id").join(games, "game_id", "left_semi").select("season").distinct()
     read = stage_pbp(read_source(spark, data_dir, "pbp", sorted(r[0] for r in filed.collect())))
-    return read.join(games, "game_id", "left_semi").select(*read.columns), season
+    return read.join(games, "game_id", "left_semi").select(*read.columns)
 
 
 def season_facts(spark: SparkSession, data_dir: str, season: int | None,
                  root: str | None = None) -> tuple[DataFrame, DataFrame, int | None]:
-    """Both facts for an analysis of one season, and the season.
+    """Both facts for an analysis of one season, and the season (default: the newest with a scrimmage play).
 
     With ``root`` they are the ones published in that warehouse, whose season
-    folders are skipped; without, they are built from the season's plays.
+    folders are skipped. Otherwise they are built from the plays: of the season's
+    games if the source is split by season, and else of all, since finding the
+    games first would only read the same table more often.
     """
     if root is not None:
-        return *published_facts(spark, root), season
-    plays, season = season_plays(spark, data_dir, season)
+        return player_game_fact(spark, data_dir, root), team_game_fact(spark, data_dir, root), season
+    plays = staged_pbp(spark, data_dir)
+    if season is None:
+        season = scrimmage_plays(plays).agg(F.max("season")).first()[0]
+    if season is not None and season_folders(spark, source_path(data_dir, "pbp")):
+        plays = season_plays(spark, data_dir, season)
     return fct_player_game(plays), fct_team_game(plays), season
 
 
-def published_facts(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    """The player-game and team-game facts as the warehouse at ``root`` has them."""
-    from playmarts.plans.refresh import open_store, read_table
-    store = open_store(spark, root)
-    return read_table(store, "fct_player_game"), read_table(store, "fct_team_game")
-
-
-def season_list(spark: SparkSession, data_dir: str) -> DataFrame:
+def season_list(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Seasons present in the team-game fact, newest first: the choices a season picker offers."""
-    return an.season_list(team_game_fact(spark, data_dir))
+    return an.season_list(team_game_fact(spark, data_dir, root))
 
 
 def team_epa_rankings(spark: SparkSession, data_dir: str, season: int | None = None,
@@ -217,9 +219,9 @@ def team_epa_rankings(spark: SparkSession, data_dir: str, season: int | None = N
     return an.team_epa_rankings(ftg, season)
 
 
-def team_epa_rankings_all_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
+def team_epa_rankings_all_seasons(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The team rankings of every regular season at once, one row per season and team."""
-    return an.team_epa_rankings_all_seasons(team_game_fact(spark, data_dir))
+    return an.team_epa_rankings_all_seasons(team_game_fact(spark, data_dir, root))
 
 
 def team_defense_rankings(spark: SparkSession, data_dir: str, season: int | None = None,
@@ -264,11 +266,10 @@ def qb_efficiency(spark: SparkSession, data_dir: str, season: int | None = None,
     return an.qb_efficiency(fpg, ftg, season)
 
 
-def qb_efficiency_all_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
+def qb_efficiency_all_seasons(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Qualified passers of every regular season, each season computed on its own."""
     # Every season at once: each fact is read once, so nothing is materialized.
-    plays = staged_pbp(spark, data_dir)
-    return an.qb_efficiency_all_seasons(fct_player_game(plays), fct_team_game(plays))
+    return an.qb_efficiency_all_seasons(player_game_fact(spark, data_dir, root), team_game_fact(spark, data_dir, root))
 
 
 def qb_qualifier_bounds(spark: SparkSession, data_dir: str, season: int | None = None,
@@ -286,18 +287,18 @@ def rankings_display(spark: SparkSession, data_dir: str, season: int | None = No
     return an.rankings_display(an.team_epa_rankings(ftg, season), an.qb_efficiency(fpg, ftg, season))
 
 
-def early_late_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+def early_late_splits(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Per team-season, EPA per play in weeks 1-9 and after week 9, with game counts."""
-    return an.early_late_splits(team_game_fact(spark, data_dir))
+    return an.early_late_splits(team_game_fact(spark, data_dir, root))
 
 
-def regression_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def regression_sample(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Team-seasons with at least three games in each half and both rates known."""
-    return an.regression_sample(early_late_splits(spark, data_dir))
+    return an.regression_sample(early_late_splits(spark, data_dir, root))
 
 
-def _pooled_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reg.ols_fit(regression_sample(spark, data_dir), "early_epa", "late_epa")
+def _pooled_fit(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    return reg.ols_fit(regression_sample(spark, data_dir, root), "early_epa", "late_epa")
 
 
 def fitted_points(sample: DataFrame) -> DataFrame:
@@ -309,32 +310,32 @@ def fitted_points(sample: DataFrame) -> DataFrame:
     return points.select("team", "season", "early_epa", "late_epa", "fitted", "residual")
 
 
-def early_late_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+def early_late_regression(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Late-season EPA per play on early-season EPA per play, pooled over seasons."""
-    fit = _pooled_fit(spark, data_dir)
+    fit = _pooled_fit(spark, data_dir, root)
     return reg.coefficient_table(fit, "early_epa")
 
 
-def regression_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def regression_points(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Each sampled team-season with its fitted late-season EPA and residual."""
-    return fitted_points(regression_sample(spark, data_dir))
+    return fitted_points(regression_sample(spark, data_dir, root))
 
 
-def regression_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def regression_summary(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Whole-model statistics of the early-versus-late fit."""
-    fit = _pooled_fit(spark, data_dir)
+    fit = _pooled_fit(spark, data_dir, root)
     return reg.summary_from_fit(fit)
 
 
-def regression_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
+def regression_diagnostics(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Residual skew, kurtosis, Jarque-Bera, omnibus and Durbin-Watson of the fit."""
-    return reg.residual_diagnostics(fitted_points(regression_sample(spark, data_dir)), ["season", "team"])
+    return reg.residual_diagnostics(fitted_points(regression_sample(spark, data_dir, root)), ["season", "team"])
 
 
-def regression_headline(spark: SparkSession, data_dir: str) -> DataFrame:
+def regression_headline(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Slope, R² and the slope's p-value of the fit as display text."""
     from playmarts.functions.display import fixed_text, scientific_text
-    fit = _pooled_fit(spark, data_dir)
+    fit = _pooled_fit(spark, data_dir, root)
     return fit.select(
         fixed_text(F.col("slope"), F.lit(3)).alias("slope_text"),
         fixed_text(F.col("r_squared"), F.lit(3)).alias("r_squared_text"),
@@ -343,9 +344,9 @@ def regression_headline(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def early_late_regression_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
+def early_late_regression_by_season(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The early-versus-late fit computed separately for each season."""
-    fit = reg.ols_fit(regression_sample(spark, data_dir), "early_epa", "late_epa", ["season"])
+    fit = reg.ols_fit(regression_sample(spark, data_dir, root), "early_epa", "late_epa", ["season"])
     return fit.select(
         "season", F.col("n").cast("bigint").alias("n"), "slope", "intercept", "r_squared",
         "slope_std_err", "slope_p_value")
@@ -359,14 +360,14 @@ def season_load_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return st.season_load_coverage(staged_pbp(spark, data_dir), staged_schedules(spark, data_dir))
 
 
-def season_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+def season_standings(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Every regular season's standings, with EPA per play gained and allowed."""
-    return st.season_standings(staged_schedules(spark, data_dir), team_game_fact(spark, data_dir))
+    return st.season_standings(staged_schedules(spark, data_dir), team_game_fact(spark, data_dir, root))
 
 
-def player_season_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def player_season_lines(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Regular-season totals of every passer, rusher and receiver, with full name and position."""
-    return st.player_season_lines(player_game_fact(spark, data_dir), player_dimension(spark, data_dir))
+    return st.player_season_lines(player_game_fact(spark, data_dir, root), player_dimension(spark, data_dir, root))
 
 
 def down_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -374,14 +375,35 @@ def down_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     return st.down_efficiency(staged_pbp(spark, data_dir))
 
 
-def opponent_adjusted_epa(spark: SparkSession, data_dir: str, penalty: float = PENALTY) -> DataFrame:
+def opponent_adjusted_epa(spark: SparkSession, data_dir: str, penalty: float = PENALTY,
+                          root: str | None = None) -> DataFrame:
     """Every team's offence and defence per regular season, net of the opponents it faced."""
-    return opponent_adjusted(an.regular_season(team_game_fact(spark, data_dir), "all"), penalty)
+    return opponent_adjusted(an.regular_season(team_game_fact(spark, data_dir, root), "all"), penalty)
 
 
-def late_season_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_season_projection(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Each team's late-season EPA per play as projected from its early season and from earlier seasons."""
-    return st.late_season_projection(materialized(early_late_splits(spark, data_dir)))
+    return st.late_season_projection(materialized(early_late_splits(spark, data_dir, root)))
+
+
+def drive_outcome_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance of each way a drive can end, by down, distance and field position."""
+    return outcome_values(staged_pbp(spark, data_dir))
+
+
+def stabilised_player_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """EPA per play of every passer, rusher and receiver, small samples drawn towards their role's average."""
+    return stabilised_rates(staged_pbp(spark, data_dir))
+
+
+def game_forecast(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Expected margin and the home side's chance of winning for every scheduled game, from earlier games only."""
+    return forecast_games(staged_schedules(spark, data_dir), materialized(team_game_fact(spark, data_dir, root)))
+
+
+def player_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The player dimension with one row per version: when each player's team or attributes changed."""
+    return history_of_players(staged_rosters(spark, data_dir))
 
 
 # --- checks -----------------------------------------------------------------------------------------

@@ -9,17 +9,22 @@ from __future__ import annotations
 import logging
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmarts.operators import checks as ck
+from playmarts.operators.staging import stg_pbp
 from playmarts.plans import analyses as an
 from playmarts.plans import jobs, refresh
 from playmarts.plans.refresh import MARTS, open_store, read_table
+from playmarts.sources.raw import read_source
 from playmarts.sources.store import TableStore
 
 log = logging.getLogger(__name__)
 
+#: Doubles this close, or this close for their size, are the same.
+CLOSE = 1e-9
+
 
 def _warehouse(spark: SparkSession, data_dir: str, root: str | None, builds: list) -> TableStore:
     """The warehouse at ``root``; without one, a new warehouse that ``builds`` have written to."""
@@ -76,6 +81,44 @@ def audit_published_marts(spark: SparkSession, data_dir: str, root: str | None =
     return spark.createDataFrame(rows, "table_name string, check_name string, column_name string, failures bigint, passed boolean")
 
 
+def refresh_changes(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Rows of the two published facts that a reload of the plays in ``data_dir`` would add, remove or correct.
+
+    Nothing is written to the warehouse. Without a ``root``, the facts to compare with are first published
+    from the plays with exact repeats left out, so the rows show what those repeats change.
+    """
+    plays = read_source(spark, data_dir, "pbp")
+    if root is None:
+        store = open_store(spark)
+        once = stg_pbp(plays.distinct())
+        store.commit_many({t: store.write(t, build(once), by_season=True) for t, build in refresh.FACTS.items()})
+    else:
+        store = open_store(spark, root)
+    ids = {"fct_player_game": "player_id", "fct_team_game": "team"}
+    return reduce(DataFrame.unionByName, [
+        fact_changes(read_table(store, t), build(stg_pbp(plays)), ids[t]).select(F.lit(t).alias("table_name"), "*")
+        for t, build in refresh.FACTS.items()])
+
+
+def fact_changes(before: DataFrame, after: DataFrame, id_col: str) -> DataFrame:
+    """``id``, ``game_id``, the ``change`` and the ``changed_columns`` of rows that differ between two states of a fact."""
+    keys = [id_col, "game_id"]
+    values = [(c, t) for c, t in after.dtypes if c not in keys]
+    old, new = (df.select(*keys, F.struct(*[c for c, _ in values]).alias(name)) for df, name in [(before, "old"), (after, "new")])
+
+    def same(c: str, data_type: str) -> Column:
+        a, b = F.col(f"old.{c}"), F.col(f"new.{c}")
+        if data_type != "double":
+            return a.eqNullSafe(b)
+        return a.eqNullSafe(b) | F.coalesce(F.abs(a - b) <= CLOSE * F.greatest(F.lit(1.0), F.abs(a), F.abs(b)), F.lit(False))
+
+    differing = F.filter(F.array(*[F.when(~same(c, t), F.lit(c)) for c, t in values]), lambda c: c.isNotNull())
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").when(F.size("differing") > 0, "changed")
+    return (old.join(new, keys, "full").withColumn("differing", differing).withColumn("change", change).where(F.col("change").isNotNull())
+            .select(F.col(id_col).alias("id"), "game_id", "change",
+                    F.when(F.col("change") == "changed", F.col("differing")).otherwise(F.array().cast("array<string>")).alias("changed_columns")))
+
+
 def warehouse_catalog(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Make the staged tables and stored marts available to SQL by name; one row per column, with its NULLs.
 

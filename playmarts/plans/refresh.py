@@ -30,6 +30,7 @@ from pyspark.sql import types as T
 
 from playmarts.operators import checks as ck
 from playmarts.operators.dims import DIM_PLAYER_COLUMNS, dim_player, dim_team
+from playmarts.operators.drives import fct_drive
 from playmarts.operators.facts import (
     FCT_PLAYER_GAME_COLUMNS,
     FCT_TEAM_GAME_COLUMNS,
@@ -354,6 +355,14 @@ def build_fct_team_game(spark: SparkSession, data_dir: str, root: str | None = N
     return read_table(store, "fct_team_game")
 
 
+def build_fct_drive(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Rebuild the drive fact whole, store it partitioned by season, return the stored rows."""
+    store = open_store(spark, root)
+    drives = fct_drive(stg_pbp(read_source(spark, data_dir, "pbp")))
+    store.commit("fct_drive", store.write("fct_drive", drives, by_season=True))
+    return store.read("fct_drive", _schema_of(drives, drives.columns))
+
+
 def build_dim_player(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Rebuild the player dimension whole, store it, return the stored rows."""
     store = open_store(spark, root)
