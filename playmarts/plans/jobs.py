@@ -188,7 +188,7 @@ def season_plays(spark: SparkSession, data_dir: str, season: int) -> DataFrame:
 
 
 def season_facts(spark: SparkSession, data_dir: str, season: int | None,
-                 root: str | None = None) -> tuple[DataFrame, DataFrame, int | None]:
+                 root: str | None = None) -> tuple[DataFrame, DataFrame, int | DataFrame | None]:
     """Both facts for an analysis of one season, and the season (default: the newest with a scrimmage play).
 
     With ``root`` they are the ones published in that warehouse, whose season
@@ -199,10 +199,13 @@ def season_facts(spark: SparkSession, data_dir: str, season: int | None,
     if root is not None:
         return player_game_fact(spark, data_dir, root), team_game_fact(spark, data_dir, root), season
     plays = staged_pbp(spark, data_dir)
-    if season is None:
-        season = scrimmage_plays(plays).agg(F.max("season")).first()[0]
-    if season is not None and season_folders(spark, source_path(data_dir, "pbp")):
-        plays = season_plays(spark, data_dir, season)
+    newest = scrimmage_plays(plays).agg(F.max("season").alias("season"))
+    if season_folders(spark, source_path(data_dir, "pbp")):
+        season = newest.first()[0] if season is None else season
+        plays = plays if season is None else season_plays(spark, data_dir, season)
+    elif season is None:
+        # One row from a narrow scan, found while the facts are built rather than before.
+        season = newest
     return fct_player_game(plays), fct_team_game(plays), season
 
 
