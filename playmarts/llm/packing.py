@@ -14,7 +14,9 @@ the id and the text are not read.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable
 from functools import cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +29,15 @@ from playmarts.llm.common import read_table, ship, slices
 SEQUENCE_TOKENS = 4096
 END_ID = 2
 TOKENIZER_FILE = "word_bpe_49k.json"
-#: Words whose ids a Python worker remembers; beyond it the memory starts afresh.
-KNOWN_WORDS = 400_000
-PIECES_BYTES = 8 << 20
+#: Beyond so many words, a Python worker forgets those it hasn't met for as many new ones.
+KNOWN_WORDS = 300_000
+PIECES_BYTES = 1 << 20
+
+
+def hidden_bytes() -> dict[int, int]:
+    """The characters that stand for bytes in a byte-level vocabulary, where they aren't the bytes' own: from U+0100 on."""
+    visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    return {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in visible)}
 
 
 class WordTokenizer:
@@ -38,35 +46,73 @@ class WordTokenizer:
     Such a tokenizer gives a text the ids of its words in turn, so each word is
     tokenized once and then looked up. Only ASCII white space parts words here;
     what else the tokenizer takes for space stays inside a word and is left to it.
+
+    If it folds case and parts letters from marks, most new words need no more than its
+    vocabulary: a word of letters, perhaps with a mark behind, has the ids of the small
+    letters and of the mark. Whether it does is tried on a few words at the start.
     """
 
+    HIDDEN = hidden_bytes()
+    MARKS = ",.;:!?"
+    TRIED = ["Word,", "\u00c9COLE.", "stra\u00dfe!", "\u041c\u0438\u0440?", "a;", "Za\u017c\u00f3\u0142\u0107:"]
+
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
         self.known: dict[bytes, bytes] = {}
+        self.earlier: dict[bytes, bytes] = {}
+        self.marks = {m: self.vocabulary_ids(m.encode()) for m in self.MARKS}
+        self.folds = all(self.of_letters(t) == self.encoded([t])[0] for t in self.TRIED)
 
-    def learn(self, words: list[bytes]) -> None:
-        """Tokenize new words as one text and tell their ids apart by their places in it."""
-        texts = [w.decode() for w in words]
+    def encoded(self, texts: list[str]) -> list[bytes]:
+        """The ids of some words, tokenized as one text and told apart by their places in it."""
         starts = np.cumsum([0] + [len(t) + 1 for t in texts])
         encoding = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)
         ids = np.array(encoding.ids, "<u4")
         places = np.fromiter((start for start, _ in encoding.offsets), np.int64, len(ids))
-        ends = np.searchsorted(places, starts[1:]).tolist()
-        begin = 0
-        for word, end in zip(words, ends):
-            self.known[word] = ids[begin:end].tobytes()
-            begin = end
-
-    def ids(self, text: str | None) -> bytes:
-        """The ids of a text as little-endian unsigned 32-bit numbers."""
-        words = (text or "").encode().split()
-        new = [w for w in set(words) if w not in self.known]
+        ends = np.searchsorted(places, starts).tolist()
+        return [ids[begin:end].tobytes() for begin, end in zip(ends, ends[1:])]
+
+    def of_letters(self, text: str) -> bytes | None:
+        """The ids of a word of Latin, Greek or Cyrillic letters with at most one mark behind; None for others."""
+        word, mark = (text[:-1], text[-1]) if text[-1] in self.marks else (text, "")
+        small = word.lower()
+        # Small letters must not depend on the place in the word, as with sigma, nor accents stand apart.
+        if not small.isalpha() or not (word.isascii() or max(small) < "\u0530" and "\u03a3" not in word and is_normalized("NFC", word)):
+            return None
+        key = small.encode()
+        ids = self.known.get(key) or self.earlier.get(key)
+        if ids is None:
+            ids = self.known[key] = self.vocabulary_ids(key)
+        return ids + self.marks[mark] if mark else ids
+
+    def vocabulary_ids(self, word: bytes) -> bytes:
+        return b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(word.decode("latin-1").translate(self.HIDDEN))])
+
+    def learn(self, words: Iterable[bytes]) -> None:
+        rest = []
+        for word in words:
+            ids = self.earlier.get(word) or (self.folds and self.of_letters(word.decode())) or None
+            if ids is None:
+                rest.append(word)
+            else:
+                self.known[word] = ids
+        if rest:
+            self.known.update(zip(rest, self.encoded([w.decode() for w in rest])))
+
+    def ids(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit numbers."""
+        words = [(text or "").encode().split() for text in texts]
+        if len(self.known) > KNOWN_WORDS:
+            # Words not met since the last time are forgotten, the others are taken over when they are met.
+            self.known, self.earlier = {}, self.known
+        found = [list(map(self.known.get, own)) for own in words]
+        new = {w for own, ids in zip(words, found) if not all(ids) for w, i in zip(own, ids) if i is None}
         if new:
-            if len(self.known) + len(new) > KNOWN_WORDS:
-                self.known.clear()
-                new = list(set(words))
             self.learn(new)
-        return b"".join(map(self.known.__getitem__, words))
+            known = self.known
+            found = [ids if all(ids) else [i or known[w] for w, i in zip(own, ids)] for own, ids in zip(words, found)]
+        return [b"".join(ids) for ids in found]
 
 
 @cache
@@ -111,8 +157,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
         tokenizer = word_tokenizer(tokenizer_path)
         for part in slices(batches, PIECES_BYTES):
             rows, starts, lengths, totals, pieces = [], [], [], [], []
-            for row, text in enumerate(part.column(1)):
-                ids = tokenizer.ids(text.as_py()) + end_mark
+            for row, ids in enumerate(tokenizer.ids(part.column(1).to_pylist())):
+                ids += end_mark
                 start = 0
                 for length in piece_lengths(len(ids) // 4, longest):
                     rows.append(row)
