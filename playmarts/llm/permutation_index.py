@@ -27,11 +27,12 @@ from pyspark.sql import functions as F
 from playmarts.llm.common import read_table, ship, stored
 
 PIVOTS = 256
-NEAREST_PIVOTS = 128
-SHARD_VECTORS = 8_192
-BLOCK_QUERIES = 2_048
-#: How much of a shard is compared exactly: this share of it, and at least so many vectors.
-COMPARED_SHARE, COMPARED_LEAST = 0.1, 1_000
+#: A vector is posted under an eighth of the pivots; a query reads the files of a quarter of them.
+VECTOR_PIVOTS, QUERY_PIVOTS = 32, 64
+SHARD_VECTORS = 16_384
+BLOCK_QUERIES = 8_192
+#: How much of a shard is compared exactly: this share of it, and at least so many vectors for each one asked for.
+COMPARED_SHARE, COMPARED_LEAST = 0.15, 10
 QUERY_EVERY = 20
 
 
@@ -49,15 +50,15 @@ class PermutationIndex:
         self.vectors, entry = np.unique(vectors[order], axis=0, return_inverse=True)
         by_entry = np.argsort(entry.ravel(), kind="stable")
         self.ids = np.split(ids[order][by_entry], np.cumsum(np.bincount(entry.ravel()))[:-1])
-        self.pivots, self.nearest = pivots, min(NEAREST_PIVOTS, len(pivots))
-        places = self.order(lifted(self.vectors, longest))
-        entries, place = np.repeat(np.arange(len(places)), self.nearest), np.tile(np.arange(self.nearest), len(places))
+        self.pivots = pivots
+        places = self.order(lifted(self.vectors, longest), VECTOR_PIVOTS)
+        entries, place = np.indices(places.shape).reshape(2, -1)
         by_pivot = np.argsort(places.ravel(), kind="stable")
         ends = np.cumsum(np.bincount(places.ravel(), minlength=len(pivots)))[:-1]
         self.files = list(zip(np.split(entries[by_pivot], ends), np.split(place[by_pivot].astype(np.int32), ends)))
 
-    def order(self, lifted_vectors: np.ndarray) -> np.ndarray:
-        return np.argsort(-(lifted_vectors @ self.pivots.T), axis=1, kind="stable")[:, : self.nearest]
+    def order(self, lifted_vectors: np.ndarray, nearest: int) -> np.ndarray:
+        return np.argsort(-(lifted_vectors @ self.pivots.T), axis=1, kind="stable")[:, :nearest]
 
     def search(self, query_id: int, query: np.ndarray, order: np.ndarray, top: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and inner products of the nearest vectors found, nearest first, without the query's own.
@@ -69,8 +70,8 @@ class PermutationIndex:
         shared = np.zeros(len(self.vectors), np.int32)
         for place, pivot in enumerate(order):
             entries, places = self.files[pivot]
-            shared[entries] += self.nearest - np.maximum(places, place)
-        compared = min(len(shared), max(COMPARED_LEAST, math.ceil(COMPARED_SHARE * len(shared))))
+            shared[entries] += QUERY_PIVOTS - np.maximum(places, place)
+        compared = min(len(shared), max(COMPARED_LEAST * top, math.ceil(COMPARED_SHARE * len(shared))))
         entries = np.argpartition(-shared, compared - 1)[:compared]
         scores = self.vectors[entries] @ query
         if len(scores) > top + 1:
@@ -119,7 +120,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: str, top: int, id_col: str
             index = PermutationIndex(ids[~asked], own[~asked], pivots, longest)
             queries = own[asked]
             lengths = np.linalg.norm(queries, axis=1, keepdims=True)
-            orders = index.order(np.hstack([queries / lengths, np.zeros_like(lengths)]).astype(np.float32))
+            orders = index.order(np.hstack([queries / lengths, np.zeros_like(lengths)]).astype(np.float32), QUERY_PIVOTS)
             for i, query, order in zip(ids[asked].tolist(), queries, orders):
                 near, scores = index.search(i, query, order, top)
                 found.append((np.full(len(near), i), near, scores))

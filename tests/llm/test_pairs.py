@@ -67,8 +67,10 @@ def test_groups_of_odd_rows(spark):
     docs = spark.createDataFrame(rows, DOCS)
     found = {(r["doc_id"], r["component_id"]) for r in near_duplicate_groups(docs).collect()}
     assert found == {(5, 3), (3, 3), (9, 3), (4, 4), (7, 4), (8, 8)}
-    kept = keep_one_per_group(docs)
-    assert kept.columns == docs.columns and sorted(r["doc_id"] for r in kept.collect()) == [3, 4, 8]
+    named = docs.selectExpr("*", "'mine' as h", "'mine' as row", "'mine' as _row_h")
+    kept = keep_one_per_group(named)
+    assert kept.columns == named.columns and {v for r in kept.collect() for v in r[-3:]} == {"mine"}
+    assert sorted(r["doc_id"] for r in kept.collect()) == [3, 4, 8]
     assert near_duplicate_groups(docs.limit(0)).count() == 0
 
 
@@ -160,6 +162,27 @@ def test_neighbours_of_vectors_of_any_length(spark):
     assert nearest_neighbours(frame.limit(0), "id % 20 = 0", 20).count() == 0
 
 
+def test_neighbours_where_few_are_compared(spark):
+    """Vectors without any order to them, of which about a seventh are compared with each query."""
+    rng = np.random.default_rng(9)
+    vectors = rng.normal(size=(6000, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = nearest_neighbours(frame, "id % 50 = 0", 20).toPandas()
+    hits = 0
+    for query, near in found.groupby("query_id"):
+        scores = vectors @ vectors[query]
+        scores[query] = -np.inf
+        hits += len(set(np.argsort(-scores)[:20]) & set(near.vec_id))
+    assert len(found) == 120 * 20 and hits / len(found) >= 0.9
+
+
+def test_different_vectors_under_one_id_count_as_the_least(spark):
+    frame = spark.createDataFrame([(20, [1.0, 0.0]), (1, [5.0, 0.0]), (1, [3.0, 9.0]), (2, [4.0, 0.0])], "vec_id long, embedding array<double>")
+    found = nearest_neighbours(frame, "id = 20", 5).orderBy("rank").collect()
+    assert [(r["vec_id"], r["score"]) for r in found] == [(2, 4.0), (1, 3.0)]
+
+
 def test_neighbours_fewer_than_asked_with_ties(spark):
     frame = spark.createDataFrame([(20, [1.0, 0.0]), (3, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [0.0, 1.0])], "vec_id long, embedding array<double>")
     found = nearest_neighbours(frame, "id = 20", 20).orderBy("rank").collect()
