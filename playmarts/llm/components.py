@@ -14,8 +14,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``edges`` holds undirected edges (a, b). Large-star and small-star steps
     alternate until nothing changes: the first links each node's larger
     neighbours to its smallest one, the second its smaller neighbours. Every step
-    is a grouped minimum, combined before the shuffle, and a join on it, so a hub
-    with most of the edges does not end up in one task.
+    is a grouped minimum, combined before the shuffle, and a join on it. A hub with
+    many edges is one key of that join; adaptive execution splits it among tasks.
     """
     pairs = stored(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                    .where("a <> b").distinct())

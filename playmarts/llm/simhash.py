@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmarts.llm.common import read_table, ship, stored
+from playmarts.llm.common import join_hot, read_table, ship, stored
 from playmarts.llm.components import connected_components
 
 SHINGLE_WORDS = 4
@@ -185,13 +185,13 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
                           shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """Each row's id, ``fingerprint`` (16 hex digits) and ``component_id``, the smallest id of its group."""
     rows = stored(docs.select(F.col(id_col).alias("id"), fingerprint(F.col(text_col), shingle_words).alias("print")))
-    prints = stored(rows.groupBy("print").agg(F.min("id").alias("least")))
+    prints = stored(rows.groupBy("print").agg(F.min("id").alias("least"), F.count("*").alias("rows")))
     roots = connected_components(linked_fingerprints(prints, max_bits))
     linked = roots.join(prints, roots.node == prints.print).select("node", "root", "least")
     least = linked.groupBy("root").agg(F.min("least").alias("group_least"))
     groups = linked.join(least, "root").select(F.col("node").alias("print"), "group_least")
-    named = prints.join(groups, "print", "left").select("print", F.coalesce("group_least", "least").alias("component_id"))
-    return rows.join(named, "print").select(
+    named = prints.join(groups, "print", "left").select("print", F.coalesce("group_least", "least").alias("component_id"), "rows")
+    return join_hot(rows, stored(named), "print", "rows").select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
 
 
@@ -203,14 +203,14 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_
     whole group has none.
     """
     # Hashes skip NULLs; the text's own one parts an id without a text from a text without an id.
-    keyed = docs.withColumns({"_row_h": F.xxhash64("doc_id", "text"), "_row_g": F.hash("text")})
-    place = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "_row_h", "_row_g")
-    prints = stored(keyed.select(fingerprint(F.col("text"), shingle_words).alias("print"), place.alias("place"))
+    keyed = docs.select(F.struct(*docs.columns).alias("row"), F.xxhash64("doc_id", "text").alias("h"), F.hash("text").alias("g"))
+    place = F.struct(F.col("row.doc_id").isNull().alias("nameless"), "row.doc_id", "h", "g")
+    prints = stored(keyed.select(fingerprint(F.col("row.text"), shingle_words).alias("print"), place.alias("place"))
                     .groupBy("print").agg(F.min("place").alias("least")))
     roots = connected_components(linked_fingerprints(prints, max_bits))
     kept = (prints.join(roots, prints.print == roots.node, "left").groupBy(F.coalesce("root", "print").alias("root"))
-            .agg(F.min("least").alias("least")).select("least._row_h", "least._row_g"))
-    return keyed.dropDuplicates(["_row_h", "_row_g"]).join(kept, ["_row_h", "_row_g"], "left_semi").select(*docs.columns)
+            .agg(F.min("least").alias("least")).select("least.h", "least.g"))
+    return keyed.dropDuplicates(["h", "g"]).join(kept, ["h", "g"], "left_semi").select("row.*")
 
 
 def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
