@@ -52,11 +52,10 @@ def join_hot(rows: DataFrame, found: DataFrame, key: str, count: str) -> DataFra
 
 
 def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The ``rows`` whose key is among ``keys``, a stored table of one column of numbers.
+    """The ``rows`` whose key is among ``keys``, a stored table with one column of different numbers.
 
-    Up to ``BROADCAST_KEYS`` different ones are broadcast, so that wide rows without them aren't shuffled.
+    Up to ``BROADCAST_KEYS`` of them are broadcast, so that the other rows aren't shuffled.
     """
-    keys = keys.distinct()
     return rows.join(F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys, keys.columns[0], "left_semi")
 
 

@@ -161,7 +161,7 @@ def linked_texts(rows: DataFrame, docs: DataFrame, size: int, least: int) -> Dat
     shared = (posted.groupBy("tile").agg(F.min("node").alias("leader"), F.max("node").alias("last"), F.count("*").alias("sets"))
               .where("leader < last").select("tile", "leader", "sets"))
     held = stored(posted.join(shared, "tile").distinct())
-    texts = stored(with_keys(docs.select("node", "text"), held.select("node")).dropDuplicates(["node"]))
+    texts = stored(with_keys(docs.select("node", "text"), stored(held.select("node").distinct())).dropDuplicates(["node"]))
 
     led = (held.where("node <> leader").groupBy("node", "leader").agg(F.count("*").alias("tiles"), F.max("sets").alias("sets"))
            .groupBy("node").agg(F.max_by(F.struct("leader", "sets"), F.struct("tiles", "leader")).alias("l"))

@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmarts.llm.common import read_table
+from playmarts.llm.common import read_table, with_keys
 from playmarts.sources.store import materialized
 
 WINDOW_LINES = 3
@@ -69,6 +69,9 @@ def later_windows(docs: DataFrame) -> DataFrame:
     keyed = docs.select("id", F.xxhash64("text").alias("text_key"), line_hashes(F.col("text")).alias("lines"))
     windows = materialized(keyed.select("id", "text_key", F.posexplode(window_hashes(F.col("lines"))).alias("pos", "w"))
                            .select("id", "text_key", "pos", "w.h", "w.g"))
+    # Most windows occur once. Half of the hash tells most of them, so that only the others are shuffled with their places.
+    again = materialized(windows.groupBy("h").count().where("count > 1").select("h"))
+    windows = materialized(with_keys(windows, again))
     place = F.struct("id", "text_key", "pos")
     repeated = (windows.groupBy("h", "g").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
                 .where("n > 1").select("h", "g", "first"))
