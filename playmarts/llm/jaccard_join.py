@@ -172,9 +172,11 @@ def linked_texts(rows: DataFrame, docs: DataFrame, size: int, least: int) -> Dat
     first = connected_components(compared(dealt, texts, size, least))
 
     named = held.join(first, "node", "left").select("tile", "node", F.coalesce("root", "node").alias("component"))
-    parted = (named.groupBy("tile", "component").agg(F.count("*").alias("n")).groupBy("tile")
-              .agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.sum("n").alias("sets"), F.count("*").alias("parts"))
-              .where("parts > 1").drop("parts"))
+    # Similar sets share many tiles, most with nobody else: of tiles with the same members one is enough.
+    parted = (named.groupBy("tile", "component").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("members"))
+              .groupBy("tile").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.sum("n").alias("sets"),
+                                   F.bit_xor("members").alias("members"), F.count("*").alias("parts")).where("parts > 1")
+              .groupBy("members", "sets").agg(F.min(F.struct("tile", "largest")).alias("t")).select("t.*", "sets"))
     own, all_ = chunk_of(F.col("node"), F.col("sets")), F.floor(F.col("sets") / CHUNK_SETS)
     outside = F.col("component") != F.col("largest")
     dealt = (named.join(parted, "tile").withColumn("asked", outside)
