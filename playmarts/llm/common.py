@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from playmarts.session import shared_dir
 
 HOT_KEYS = 1000
-BROADCAST_KEYS = 4_000_000
+BROADCAST_KEYS = 1_000_000
 
 
 @cache
