@@ -9,7 +9,7 @@ part. A few parts are to spare, and no set posts its smallest ones: parts with f
 none are equal in many sets that have little else in common.
 
 A tile may hold a large group of copies. So every set is first compared with one set alone,
-the one that leads most of its tiles. Where a tile's sets are in one component by then, there
+the one that leads most of its tiles, and then with one more that it may link with. Where a tile's sets are in one component by then, there
 is nothing left to find. In other tiles, the sets outside the largest component are compared
 with all others, in chunks of bounded size. Hashed bitmaps come first, a tenth as long as the
 texts: their bit counts bound the overlap from above. Only sets in pairs that pass are sent on
@@ -172,8 +172,8 @@ def compared(dealt: DataFrame, texts: DataFrame, size: int, least: int) -> DataF
     return dealt.join(texts, "node").groupBy("tile", "chunk").applyInArrow(compare, "a long, b long")
 
 
-def possible(dealt: DataFrame, texts: DataFrame, size: int, least: int) -> DataFrame:
-    """``dealt`` without the sets that link with no other component there, by their bitmaps; equal rests are one."""
+def bitmaps_of(texts: DataFrame, size: int) -> DataFrame:
+    """``node``, number of shingles ``n`` and bitmap ``bits`` of every text."""
 
     def describe(batches):
         for part in slices(batches):
@@ -182,23 +182,34 @@ def possible(dealt: DataFrame, texts: DataFrame, size: int, least: int) -> DataF
             yield pa.RecordBatch.from_arrays([part.column(0), pa.array([len(s) for s in sets], pa.int64()),
                                               pa.array([bitmap(s).tobytes() for s in sets], pa.binary())], ["node", "n", "bits"])
 
+    return texts.select("node", "text").mapInArrow(describe, "node long, n long, bits binary")
+
+
+def possible(dealt: DataFrame, bits: DataFrame, least: int) -> DataFrame:
+    """``dealt`` without the sets that link with no other component there, by their bitmaps; equal rests are one.
+
+    ``partner`` is the smallest node that a set may link with.
+    """
+
     def sift(group: pa.Table) -> pa.Table:
         node, component, asked, n = (group.column(c).to_numpy() for c in ("node", "component", "asked", "n"))
         maps = folded([np.frombuffer(b.as_py(), np.uint64) for b in group.column("bits")])
-        kept = np.zeros(len(node), bool)
+        none = np.iinfo(np.int64).max
+        partner = np.full(len(node), none)
         for a in np.flatnonzero(asked):
             close = passing(a, component, n, maps, least)
-            kept[close] = True
-            kept[a] |= len(close) > 0
+            partner[close] = np.minimum(partner[close], node[a])
+            partner[a] = min(partner[a], node[close].min(initial=none))
+        kept = partner < none
         node, component = node[kept], component[kept]
         names, counts = np.unique(component, return_counts=True)
         members = np.bitwise_xor.reduce(spread(node.view(np.uint64))).view(np.int64)
-        return pa.table({"tile": np.full(len(node), members), "chunk": np.full(len(node), len(node)), "node": node,
+        return pa.table({"tile": np.full(len(node), members), "chunk": np.full(len(node), len(node)), "node": node, "partner": partner[kept],
                          "component": component, "asked": component != names[counts.argmax()] if len(node) else kept[:0]})
 
-    bits = texts.select("node", "text").mapInArrow(describe, "node long, n long, bits binary")
     return (dealt.join(bits, "node").groupBy("tile", "chunk")
-            .applyInArrow(sift, "tile long, chunk long, node long, component long, asked boolean").distinct())
+            .applyInArrow(sift, "tile long, chunk long, node long, partner long, component long, asked boolean")
+            .groupBy("tile", "chunk", "node", "component", "asked").agg(F.min("partner").alias("partner")))
 
 
 def chunks(sets: Column) -> Column:
@@ -209,23 +220,17 @@ def chunk_of(node: Column, sets: Column) -> Column:
     return F.pmod(F.xxhash64(node, F.lit(1)), chunks(sets))
 
 
-def linked_texts(rows: DataFrame, docs: DataFrame, size: int, least: int) -> DataFrame:
-    """``node`` and ``root`` of every text that links with another."""
-    posted = rows.where("n > 0").select("node", F.explode("tiles").alias("tile"))
-    shared = (posted.groupBy("tile").agg(F.min("node").alias("leader"), F.max("node").alias("last"), F.count("*").alias("sets"))
-              .where("leader < last").select("tile", "leader", "sets"))
-    held = stored(posted.join(shared, "tile").distinct())
-    texts = materialized(with_keys(docs.select("node", "text"), stored(held.select("node").distinct())).dropDuplicates(["node"]))
-
-    led = (held.where("node <> leader").groupBy("node", "leader").agg(F.count("*").alias("tiles"), F.max("sets").alias("sets"))
-           .groupBy("node").agg(F.max_by(F.struct("leader", "sets"), F.struct("tiles", "leader")).alias("l"))
-           .select("node", F.col("l.leader").alias("tile"), chunk_of(F.col("node"), F.col("l.sets")).alias("chunk")))
+def beside_leaders(led: DataFrame) -> DataFrame:
+    """Each ``node`` dealt to a chunk of those with the same ``leader``, of which there are about ``sets``; only leaders are asked."""
+    led = led.select("node", F.col("leader").alias("tile"), chunk_of(F.col("node"), F.col("sets")).alias("chunk"))
     leaders = led.select(F.col("tile").alias("node"), "tile", "chunk").distinct()
-    dealt = (led.withColumn("asked", F.lit(False)).unionByName(leaders.withColumn("asked", F.lit(True)))
-             .withColumn("component", F.col("node")))
-    first = connected_components(compared(dealt, texts, size, least))
+    return (led.withColumn("asked", F.lit(False)).unionByName(leaders.withColumn("asked", F.lit(True)))
+            .withColumn("component", F.col("node")))
+
 
-    named = held.join(first, "node", "left").select("tile", "node", F.coalesce("root", "node").alias("component"))
+def beside_others(held: DataFrame, known: DataFrame) -> DataFrame:
+    """The sets of tiles that hold several components, dealt to chunks; those outside the largest component are asked."""
+    named = held.join(known, "node", "left").select("tile", "node", F.coalesce("root", "node").alias("component"))
     # Similar sets share many tiles, most with nobody else: of tiles with the same members one is enough.
     parted = (named.groupBy("tile", "component").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("members"))
               .groupBy("tile").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.sum("n").alias("sets"),
@@ -237,12 +242,35 @@ def linked_texts(rows: DataFrame, docs: DataFrame, size: int, least: int) -> Dat
     own_all, own_out = F.pmod(F.xxhash64("node", F.lit(1)), alls), F.pmod(F.xxhash64("node", F.lit(2)), F.col("outs"))
     as_other = F.transform(F.sequence(F.lit(0).cast("long"), F.col("outs") - 1), lambda o: o * alls + own_all)
     as_asked = F.transform(F.sequence(F.lit(0).cast("long"), alls - 1), lambda a: own_out * alls + a)
-    dealt = (named.join(parted, "tile")
+    return (named.join(parted, "tile")
              .select("tile", "node", "component", outside.alias("outside"), alls, own_out.alias("out"),
                      F.explode(F.when(outside, F.array_union(as_other, as_asked)).otherwise(as_other)).alias("chunk"))
              .select("tile", "chunk", "node", "component", (F.col("outside") & (F.floor(F.col("chunk") / alls) == F.col("out"))).alias("asked")))
-    more = compared(possible(dealt, texts, size, least), texts, size, least)
-    return connected_components(first.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more))
+
+
+def linked_texts(rows: DataFrame, docs: DataFrame, size: int, least: int) -> DataFrame:
+    """``node`` and ``root`` of every text that links with another."""
+    posted = rows.where("n > 0").select("node", F.explode("tiles").alias("tile"))
+    shared = (posted.groupBy("tile").agg(F.min("node").alias("leader"), F.max("node").alias("last"), F.count("*").alias("sets"))
+              .where("leader < last").select("tile", "leader", "sets"))
+    held = stored(posted.join(shared, "tile").distinct())
+    texts = materialized(with_keys(docs.select("node", "text"), stored(held.select("node").distinct())).dropDuplicates(["node"]))
+
+    led = (held.where("node <> leader").groupBy("node", "leader").agg(F.count("*").alias("tiles"), F.max("sets").alias("sets"))
+           .groupBy("node").agg(F.max_by(F.struct("leader", "sets"), F.struct("tiles", "leader")).alias("l")).select("node", "l.*"))
+    known = connected_components(compared(beside_leaders(led), texts, size, least))
+
+    # Then with the smallest one that its bitmap allows: few sets are left that need all comparisons.
+    bits = stored(bitmaps_of(texts, size))
+    led = stored(possible(beside_others(held, known), bits, least).groupBy("node").agg(F.min("partner").alias("leader")).where("leader < node"))
+    led = led.join(led.groupBy("leader").agg(F.count("*").alias("sets")), "leader")
+    known = joined(known, compared(beside_leaders(led), texts, size, least))
+    return joined(known, compared(possible(beside_others(held, known), bits, least), texts, size, least))
+
+
+def joined(known: DataFrame, more: DataFrame) -> DataFrame:
+    """The components that the links ``more`` make of those ``known``."""
+    return connected_components(known.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more))
 
 
 def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = SHINGLE_WORDS,
