@@ -21,27 +21,33 @@ DataFrame operations.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playmarts.llm.common import read_table, with_keys
+from playmarts.llm.common import HOT_KEYS, read_table
 from playmarts.sources.store import materialized
 
 WINDOW_LINES = 3
-#: The end of a clause long enough.
-CLAUSE_END = r"(?<=[^,.;:!?\n]{20}[,.;:!?])"
+#: A share of the windows that tells the very common ones.
+TRIED_SHARE = 0.02
+CLAUSE_ENDS = ",.;:!?"
 #: Letters that end about every fifth word: Latin, Cyrillic, Greek, Hebrew, Arabic, Devanagari and Hangul.
-WORD_END = r"[eE0\u0430\u0435\u03B1\u03B9\u05D4\u0629\u0646\u0947\uB294\uC744\uC5D0]"
-#: Such a word's end, with no line feed, clause end or other such word in the 20 characters before it, nor a line's begin in those after.
-WORD_BREAK = (rf"(?<={WORD_END})(?= [^\n]{{20}})(?<=[^\n]{{20}})(?<!{WORD_END} .{{0,19}})"
-              rf"(?<!{CLAUSE_END} .{{0,19}})(?! .{{0,19}}{CLAUSE_END} )")
-#: Before a line feed, or before the space after a long clause or a chosen word.
-LINE_BEGIN = rf"(?=\n)|(?= )(?:{CLAUSE_END}|{WORD_BREAK})"
+WORD_ENDS = r"eE0\u0430\u0435\u03B1\u03B9\u05D4\u0629\u0646\u0947\uB294\uC744\uC5D0"
+#: Any of these and many others: a test of one character that spares most words the long ones.
+PERHAPS_END = rf"(?<=[{CLAUSE_ENDS}eE0\u0100-\uFFFF])"
+#: The end of a clause long enough, and the place behind the space after it.
+CLAUSE_END = rf"(?<=[{CLAUSE_ENDS}])(?<=[^{CLAUSE_ENDS}\n]{{20}}.)"
+AFTER_CLAUSE = rf"(?<=[{CLAUSE_ENDS}] )(?<=[^{CLAUSE_ENDS}\n]{{20}}. )"
+#: A chosen word's end, with no line feed, clause end or other such word in the 20 characters before it, nor a line's begin in those after.
+WORD_BREAK = (rf"(?<=[{WORD_ENDS}])(?<! (?<=[{CLAUSE_ENDS}eE0\u0100-\uFFFF] )(?:(?<=[{WORD_ENDS}] )|{AFTER_CLAUSE}).{{0,19}})"
+              rf"(?<=[^\n]{{20}})(?= [^\n]{{20}})(?! .{{0,19}} {AFTER_CLAUSE})")
+#: From a line feed or a space up to the next line feed, or the next space after a long clause or a chosen word.
+LINE = rf"[\n ](?:[^\n ]++|(?!{PERHAPS_END}(?:{CLAUSE_END}|{WORD_BREAK})) )*+"
 
 
 def lines_of(text: Column) -> Column:
     """The lines of a text, each with the line feed or space before it; the first gets a line feed."""
-    return F.split(F.concat(F.lit("\n"), text), LINE_BEGIN, -1)
+    return F.regexp_extract_all(F.concat(F.lit("\n"), text), F.lit(LINE), F.lit(0))
 
 
 def line_hashes(text: Column) -> Column:
@@ -69,14 +75,18 @@ def later_windows(docs: DataFrame) -> DataFrame:
     keyed = docs.select("id", F.xxhash64("text").alias("text_key"), line_hashes(F.col("text")).alias("lines"))
     windows = materialized(keyed.select("id", "text_key", F.posexplode(window_hashes(F.col("lines"))).alias("pos", "w"))
                            .select("id", "text_key", "pos", "w.h", "w.g"))
-    # Most windows occur once. Half of the hash tells most of them, so that only the others are shuffled with their places.
-    again = materialized(windows.groupBy("h").count().where("count > 1").select("h"))
-    windows = materialized(with_keys(windows, again))
+    # All windows are shuffled once, to stand in order beside their equals. Only the very common ones, which would
+    # meet in one task, stay where they are and are compared with the first of their kind.
+    tried = windows.sample(TRIED_SHARE, seed=1).groupBy("h", "g").count()
+    common = F.broadcast(materialized(tried.where(F.col("count") > (tried.agg(F.sum("count")).first()[0] or 0) / HOT_KEYS).select("h", "g")))
+    order = Window.partitionBy("h", "g").orderBy("id", "text_key", "pos")
+    later = (windows.join(common, ["h", "g"], "left_anti").withColumn("nth", F.rank().over(order))
+             .where("nth > 1").select("id", "text_key", "pos"))
     place = F.struct("id", "text_key", "pos")
-    repeated = (windows.groupBy("h", "g").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
-                .where("n > 1").select("h", "g", "first"))
-    return (windows.join(repeated, ["h", "g"]).where(place > F.col("first"))
-            .groupBy("id", "text_key").agg(F.sort_array(F.collect_set("pos")).alias("at")))
+    often = windows.join(common, ["h", "g"])
+    first = F.broadcast(often.groupBy("h", "g").agg(F.min(place).alias("first")))
+    later = later.unionByName(often.join(first, ["h", "g"]).where(place > F.col("first")).select("id", "text_key", "pos"))
+    return later.groupBy("id", "text_key").agg(F.sort_array(F.collect_set("pos")).alias("at"))
 
 
 def without_windows(lines: Column, at: Column) -> Column:

@@ -7,9 +7,10 @@ import math
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from playmarts.llm.components import connected_components
-from playmarts.llm.line_dedup import remove_repeated_windows
+from playmarts.llm.line_dedup import later_windows, lines_of, remove_repeated_windows
 from playmarts.llm.permutation_index import nearest_neighbours
 from playmarts.llm.simhash import keep_one_per_group, links_within, near_duplicate_groups, shard_tree, shards_of, simhash
 
@@ -133,6 +134,28 @@ def test_passages_are_found_whatever_their_punctuation(spark, stop_every):
     assert len(found[2]) < len(docs[1][1]) / 2
 
 
+def test_lines_begin_where_the_plain_rule_says(spark):
+    clause, word = r"(?<=[^,.;:!?\n]{20}[,.;:!?])", r"[eE0\u0430\u0435\u03B1\u03B9\u05D4\u0629\u0646\u0947\uB294\uC744\uC5D0]"
+    chosen = rf"(?<={word})(?= [^\n]{{20}})(?<=[^\n]{{20}})(?<!{word} .{{0,19}})(?<!{clause} .{{0,19}})(?! .{{0,19}}{clause} )"
+    rng = np.random.default_rng(5)
+    letters = list("eeeeE0aaabbbb\u0430\u4e2d\U0001F600,.;\n\r\u0085") + [" "] * 5
+    texts = [("".join(rng.choice(letters, n)),) for n in rng.integers(0, 400, 3000)] + [(None,), ("",), (" \n\n ",), ("word " * 100_000,)]
+    text = F.col("text")
+    plain = F.split(F.concat(F.lit("\n"), text), rf"(?=\n)|(?= )(?:{clause}|{chosen})", -1)
+    assert spark.createDataFrame(texts, "text string").where(~lines_of(text).eqNullSafe(plain)).count() == 0
+
+
+def test_windows_are_not_shuffled_for_a_join(spark):
+    docs = spark.createDataFrame([(i, f"a\nb\nc\nd{i % 7}\ne\nf") for i in range(50)], "id long, text string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = later_windows(docs)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+
+
 def test_line_removal_of_odd_rows(spark):
     rows = [(1, None, None, None), (2, "", "en", 0.0), (None, "p\nq\nr", None, None), (3, "p\nq\nr\ns", None, 1.0), (3, "p\nq\nr\ns", None, 1.0)]
     docs = spark.createDataFrame(rows, DOCS).selectExpr("*", "1 as pos", "2 as at")
