@@ -14,7 +14,7 @@ the id and the text are not read.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable
+from collections.abc import Callable
 from functools import cache
 from unicodedata import is_normalized
 
@@ -40,6 +40,17 @@ def hidden_bytes() -> dict[int, int]:
     return {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in visible)}
 
 
+class WordIds(dict):
+    """The ids of words, each found by ``find`` when it is first asked for."""
+
+    def __init__(self, find: Callable[[bytes], bytes]):
+        self.find = find
+
+    def __missing__(self, word: bytes) -> bytes:
+        ids = self[word] = self.find(word)
+        return ids
+
+
 class WordTokenizer:
     """Token ids by a tokenizer that never joins words across white space.
 
@@ -48,34 +59,28 @@ class WordTokenizer:
     what else the tokenizer takes for space stays inside a word and is left to it.
 
     If it folds case and parts letters from marks, most new words need no more than its
-    vocabulary: a word of letters, perhaps with a mark behind, has the ids of the small
-    letters and of the mark. Whether it does is tried on a few words at the start.
+    vocabulary: a word of letters, perhaps with marks behind, has the ids of the small
+    letters and of the marks. Whether it does is tried on a few words at the start.
     """
 
     HIDDEN = hidden_bytes()
-    MARKS = ",.;:!?"
-    TRIED = ["Word,", "\u00c9COLE.", "stra\u00dfe!", "\u041c\u0438\u0440?", "a;", "Za\u017c\u00f3\u0142\u0107:"]
+    MARKS = "!#$%&*,.:;?"
+    TRIED = ["Word,", "\u00c9COLE.", "stra\u00dfe!", "\u041c\u0438\u0440?", "a;", "Za\u017c\u00f3\u0142\u0107:", "Word***", "\u00e9t\u00e9.$%&#"]
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
-        self.known: dict[bytes, bytes] = {}
-        self.earlier: dict[bytes, bytes] = {}
-        self.marks = {m: self.vocabulary_ids(m.encode()) for m in self.MARKS}
-        self.folds = all(self.of_letters(t) == self.encoded([t])[0] for t in self.TRIED)
-
-    def encoded(self, texts: list[str]) -> list[bytes]:
-        """The ids of some words, tokenized as one text and told apart by their places in it."""
-        starts = np.cumsum([0] + [len(t) + 1 for t in texts])
-        encoding = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)
-        ids = np.array(encoding.ids, "<u4")
-        places = np.fromiter((start for start, _ in encoding.offsets), np.int64, len(ids))
-        ends = np.searchsorted(places, starts).tolist()
-        return [ids[begin:end].tobytes() for begin, end in zip(ends, ends[1:])]
+        self.packed = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
+        self.known, self.earlier, self.folds = WordIds(self.find), {}, False
+        self.folds = all(self.of_letters(t) == self.encoded(t) for t in self.TRIED)
+        self.known.clear()
+
+    def encoded(self, word: str) -> bytes:
+        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
 
     def of_letters(self, text: str) -> bytes | None:
-        """The ids of a word of Latin, Greek or Cyrillic letters with at most one mark behind; None for others."""
-        word, mark = (text[:-1], text[-1]) if text[-1] in self.marks else (text, "")
+        """The ids of a word of Latin, Greek or Cyrillic letters with or without marks behind; None for others."""
+        word = text.rstrip(self.MARKS)
         small = word.lower()
         # Small letters must not depend on the place in the word, as with sigma, nor accents stand apart.
         if not small.isalpha() or not (word.isascii() or max(small) < "\u0530" and "\u03a3" not in word and is_normalized("NFC", word)):
@@ -83,36 +88,25 @@ class WordTokenizer:
         key = small.encode()
         ids = self.known.get(key) or self.earlier.get(key)
         if ids is None:
-            ids = self.known[key] = self.vocabulary_ids(key)
-        return ids + self.marks[mark] if mark else ids
-
-    def vocabulary_ids(self, word: bytes) -> bytes:
-        return b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(word.decode("latin-1").translate(self.HIDDEN))])
-
-    def learn(self, words: Iterable[bytes]) -> None:
-        rest = []
-        for word in words:
-            ids = self.earlier.get(word) or (self.folds and self.of_letters(word.decode())) or None
-            if ids is None:
-                rest.append(word)
-            else:
-                self.known[word] = ids
-        if rest:
-            self.known.update(zip(rest, self.encoded([w.decode() for w in rest])))
+            ids = self.known[key] = self.vocabulary_ids(small)
+        return ids + self.known[text[len(word):].encode()] if len(word) < len(text) else ids
+
+    def vocabulary_ids(self, word: str) -> bytes:
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(self.HIDDEN)
+        packed = self.packed
+        return b"".join([packed[t.id] for t in self.model.tokenize(word)])
+
+    def find(self, word: bytes) -> bytes:
+        text = word.decode()
+        return self.earlier.get(word) or (self.folds and self.of_letters(text)) or self.encoded(text)
 
     def ids(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
-        words = [(text or "").encode().split() for text in texts]
         if len(self.known) > KNOWN_WORDS:
             # Words not met since the last time are forgotten, the others are taken over when they are met.
-            self.known, self.earlier = {}, self.known
-        found = [list(map(self.known.get, own)) for own in words]
-        new = {w for own, ids in zip(words, found) if not all(ids) for w, i in zip(own, ids) if i is None}
-        if new:
-            self.learn(new)
-            known = self.known
-            found = [ids if all(ids) else [i or known[w] for w, i in zip(own, ids)] for own, ids in zip(words, found)]
-        return [b"".join(ids) for ids in found]
+            self.known, self.earlier = WordIds(self.find), self.known
+        return [b"".join(map(self.known.__getitem__, (text or "").encode().split())) for text in texts]
 
 
 @cache

@@ -135,6 +135,16 @@ def test_packed_ids_are_the_tokenizers(spark):
         packing.pack_documents(docs, path, longest=1000)
 
 
+def test_new_words_with_marks_behind_take_their_letters_from_the_vocabulary(monkeypatch):
+    path = packing.default_tokenizer()
+    tokenizer, asked = packing.WordTokenizer(path), []
+    whole = tokenizer.encoded
+    monkeypatch.setattr(tokenizer, "encoded", lambda text: asked.append(text) or whole(text))
+    texts = ["Stone*** River%%% stone&&&", "\u00c9t\u00e9.$ \u041c\u0438\u0440?! river***", "it's 12!!"]
+    assert tokenizer.ids(texts) == [np.array(Tokenizer.from_file(path).encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    assert sorted(asked) == ["%%%", "&&&", "***", ".$", "12!!", "?!", "it's"]
+
+
 def test_archives_round_trip(spark):
     html = ["<p>é</p>" * 30, "<p>é</p>" * 30, None, "", "short", "short", "WARC/1.1\r\n\r\nnot a header" * 9, os.urandom(300_000).hex()]
     pages = spark.createDataFrame([(i, f"http://a.example/{i} x", h) for i, h in enumerate(html)], "page_id long, url string, html string")
