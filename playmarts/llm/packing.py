@@ -14,12 +14,13 @@ the id and the text are not read.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+import re
 from functools import cache
-from unicodedata import is_normalized
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -31,7 +32,7 @@ END_ID = 2
 TOKENIZER_FILE = "word_bpe_49k.json"
 #: Beyond so many words, a Python worker forgets those it hasn't met for as many new ones.
 KNOWN_WORDS = 300_000
-PIECES_BYTES = 1 << 20
+PIECES_BYTES = 4 << 20
 
 
 def hidden_bytes() -> dict[int, int]:
@@ -40,30 +41,22 @@ def hidden_bytes() -> dict[int, int]:
     return {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in visible)}
 
 
-class WordIds(dict):
-    """The ids of words, each found by ``find`` when it is first asked for."""
-
-    def __init__(self, find: Callable[[bytes], bytes]):
-        self.find = find
-
-    def __missing__(self, word: bytes) -> bytes:
-        ids = self[word] = self.find(word)
-        return ids
-
-
 class WordTokenizer:
     """Token ids by a tokenizer that never joins words across white space.
 
-    Such a tokenizer gives a text the ids of its words in turn, so each word is
-    tokenized once and then looked up. Only ASCII white space parts words here;
-    what else the tokenizer takes for space stays inside a word and is left to it.
+    Such a tokenizer gives a text the ids of its words in turn, so the different words of
+    many texts are found first, and each is tokenized once and then looked up. Only ASCII
+    white space parts words here; what else the tokenizer takes for space stays inside a
+    word and is left to it.
 
-    If it folds case and parts letters from marks, most new words need no more than its
-    vocabulary: a word of letters, perhaps with marks behind, has the ids of the small
-    letters and of the marks. Whether it does is tried on a few words at the start.
+    If it folds case and parts letters from marks, words that differ only in capitals or in
+    marks behind share an entry, and new letters need no more than its vocabulary. Whether
+    it does is tried on a few words at the start.
     """
 
     HIDDEN = hidden_bytes()
+    #: Latin, Greek and Cyrillic letters whose small ones don't depend on their place, as with capital sigma, or need accents apart.
+    LETTERS = "[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u017f\u0391-\u03a1\u03a4-\u03ce\u0400-\u045f]+"
     MARKS = "!#$%&*,.:;?"
     TRIED = ["Word,", "\u00c9COLE.", "stra\u00dfe!", "\u041c\u0438\u0440?", "a;", "Za\u017c\u00f3\u0142\u0107:", "Word***", "\u00e9t\u00e9.$%&#"]
 
@@ -71,42 +64,56 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         self.packed = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
-        self.known, self.earlier, self.folds = WordIds(self.find), {}, False
-        self.folds = all(self.of_letters(t) == self.encoded(t) for t in self.TRIED)
-        self.known.clear()
+        self.known, self.earlier, self.folds = {}, {}, True
+        self.folds = self.ids(self.TRIED) == [self.encoded(t) for t in self.TRIED]
+        self.known = {"": b""}
 
     def encoded(self, word: str) -> bytes:
         return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def of_letters(self, text: str) -> bytes | None:
-        """The ids of a word of Latin, Greek or Cyrillic letters with or without marks behind; None for others."""
-        word = text.rstrip(self.MARKS)
-        small = word.lower()
-        # Small letters must not depend on the place in the word, as with sigma, nor accents stand apart.
-        if not small.isalpha() or not (word.isascii() or max(small) < "\u0530" and "\u03a3" not in word and is_normalized("NFC", word)):
-            return None
-        key = small.encode()
-        ids = self.known.get(key) or self.earlier.get(key)
-        if ids is None:
-            ids = self.known[key] = self.vocabulary_ids(small)
-        return ids + self.known[text[len(word):].encode()] if len(word) < len(text) else ids
-
     def vocabulary_ids(self, word: str) -> bytes:
+        """The ids of small letters."""
         if not word.isascii():
             word = word.encode().decode("latin-1").translate(self.HIDDEN)
         packed = self.packed
         return b"".join([packed[t.id] for t in self.model.tokenize(word)])
 
-    def find(self, word: bytes) -> bytes:
-        text = word.decode()
-        return self.earlier.get(word) or (self.folds and self.of_letters(text)) or self.encoded(text)
+    def looked_up(self, words: pa.StringArray) -> pa.LargeBinaryArray:
+        """The ids of different words, of which new ones are tokenized."""
+        known, earlier, found = self.known, self.earlier, []
+        letters = re.compile(self.LETTERS)
+        for word in words.to_numpy(zero_copy_only=False).tolist():
+            ids = known.get(word)
+            if ids is None:
+                ids = earlier.get(word)
+                if ids is None:
+                    ids = self.vocabulary_ids(word) if self.folds and letters.fullmatch(word) else self.encoded(word)
+                known[word] = ids
+            found.append(ids)
+        return pa.array(found, pa.large_binary())
+
+    def word_ids(self, words: pa.StringArray) -> pa.LargeBinaryArray:
+        """The ids of different words, by their small letters and the marks behind them where they have no more."""
+        if not self.folds:
+            return self.looked_up(words)
+        plain = pc.match_substring_regex(words, f"^{self.LETTERS}[{self.MARKS}]*$")
+        small = pc.if_else(plain, pc.utf8_lower(pc.utf8_rtrim(words, self.MARKS)), words)
+        marks = pc.if_else(plain, pc.replace_substring_regex(words, f"^{self.LETTERS}", ""), "")
+        parts = pa.concat_arrays([small, marks]).dictionary_encode()
+        ids = self.looked_up(parts.dictionary).take(parts.indices)
+        return pc.binary_join_element_wise(ids[:len(words)], ids[len(words):], pa.scalar(b"", pa.large_binary()))
 
     def ids(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
         if len(self.known) > KNOWN_WORDS:
             # Words not met since the last time are forgotten, the others are taken over when they are met.
-            self.known, self.earlier = WordIds(self.find), self.known
-        return [b"".join(map(self.known.__getitem__, (text or "").encode().split())) for text in texts]
+            self.known, self.earlier = {}, self.known
+        words = pc.ascii_split_whitespace(pa.array([text or "" for text in texts], pa.string()))
+        different = words.flatten().dictionary_encode()
+        ids = self.word_ids(different.dictionary).take(different.indices)
+        ends = np.frombuffer(ids.buffers()[1], np.int64)[words.offsets.to_numpy()].tolist()
+        data = memoryview(ids.buffers()[2] or b"")
+        return [bytes(data[start:end]) for start, end in pairwise(ends)]
 
 
 @cache

@@ -145,6 +145,17 @@ def test_new_words_with_marks_behind_take_their_letters_from_the_vocabulary(monk
     assert sorted(asked) == ["%%%", "&&&", "***", ".$", "12!!", "?!", "it's"]
 
 
+def test_words_that_differ_in_capitals_or_marks_share_an_entry():
+    path = packing.default_tokenizer()
+    tokenizer, whole = packing.WordTokenizer(path), Tokenizer.from_file(path)
+    texts = ["Stone stone, STONE!\n\u00c9t\u00e9 \u00e9t\u00e9! \u00c9T\u00c9,", None, " stone ", "stone,"]
+    assert tokenizer.ids(texts) == [np.array(whole.encode(t or "", add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    assert sorted(tokenizer.known) == ["", "!", ",", "stone", "\u00e9t\u00e9"]
+    # Letters whose small ones depend on their place or have accents apart, and marks within a word, are left to the tokenizer.
+    odd = ["\u03a3\u0391\u03a3 \u0130x. \u212aa e\u0301. \u01c5! a.b, a'. 'S, <|endoftext|>. <|ENDOFTEXT|>. x\xa0Y!"]
+    assert tokenizer.ids(odd) == [np.array(whole.encode(odd[0], add_special_tokens=False).ids, "<u4").tobytes()]
+
+
 def test_archives_round_trip(spark):
     html = ["<p>é</p>" * 30, "<p>é</p>" * 30, None, "", "short", "short", "WARC/1.1\r\n\r\nnot a header" * 9, os.urandom(300_000).hex()]
     pages = spark.createDataFrame([(i, f"http://a.example/{i} x", h) for i, h in enumerate(html)], "page_id long, url string, html string")
